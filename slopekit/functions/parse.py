@@ -24,80 +24,93 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal literal: sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.
+# fraction), optional exponent. Matched against single tokens only.
 NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_INT = r"[0-9]+"
-
-DENSE_RE = rf"^\(({NUM}), ?\[({NUM}(?:, ?{NUM})*)\]\)$"
-SPARSE_RE = rf"^\(({NUM}), ?\(({_INT}), ?\[((?:{_INT}(?:, ?{_INT})*)?)\], ?\[((?:{NUM}(?:, ?{NUM})*)?)\]\)\)$"
-LEGACY_RE = rf"^({NUM}),({NUM}(?: {NUM})*)$"
 NUM_FULL_RE = rf"^{NUM}$"
+INT_FULL_RE = r"^[0-9]+$"
+
+# Line shapes use only character classes, never a repeated group, so the JVM
+# matcher runs in constant stack depth even on lines with thousands of
+# numbers; the tokens inside are then checked one by one.
+_ATOM = r"[^,()\[\]]*"
+_LIST = r"[^()\[\]]*"
+DENSE_RE = rf"^\(({_ATOM}), ?\[({_LIST})\]\)$"
+SPARSE_RE = rf"^\(({_ATOM}), ?\(({_ATOM}), ?\[({_LIST})\], ?\[({_LIST})\]\)\)$"
+LEGACY_RE = r"^([^,()\[\]]*),([^,()\[\]]*)$"
 
 INF = float("inf")
 
 
-def _to_doubles(list_text: Column, sep: str) -> Column:
-    return F.transform(
-        F.when(list_text == "", F.array().cast("array<string>")).otherwise(F.split(list_text, sep)),
-        lambda s: s.try_cast("double"),
-    )
+def _tokens(list_text: Column, sep: str) -> Column:
+    return F.when(list_text == "", F.array().cast("array<string>")).otherwise(F.split(list_text, sep, -1))
+
+
+def _all_match(tokens: Column, pattern: str) -> Column:
+    return F.coalesce(F.forall(tokens, lambda t: t.rlike(pattern)), F.lit(False))
 
 
 def _finite_all(arr: Column) -> Column:
     return F.coalesce(F.forall(arr, lambda x: F.abs(x) < F.lit(INF)), F.lit(False))
 
 
+def _doubles(tokens: Column) -> Column:
+    return F.transform(tokens, lambda t: t.try_cast("double"))
+
+
 def parse_point_text(value: Column, width: int = 10) -> Column:
     """Struct ``(label, features, reason)`` for one labeled-point line."""
     is_dense = value.rlike(DENSE_RE)
     is_sparse = value.rlike(SPARSE_RE)
     is_legacy = value.rlike(LEGACY_RE)
 
-    d_label = F.regexp_extract(value, DENSE_RE, 1).try_cast("double")
-    d_feats = _to_doubles(F.regexp_extract(value, DENSE_RE, 2), ", ?")
+    d_label_t = F.regexp_extract(value, DENSE_RE, 1)
+    d_tok = _tokens(F.regexp_extract(value, DENSE_RE, 2), ", ?")
 
-    s_label = F.regexp_extract(value, SPARSE_RE, 1).try_cast("double")
-    s_size = F.regexp_extract(value, SPARSE_RE, 2).try_cast("int")
-    s_idx_text = F.regexp_extract(value, SPARSE_RE, 3)
-    s_idx = F.transform(
-        F.when(s_idx_text == "", F.array().cast("array<string>")).otherwise(F.split(s_idx_text, ", ?")),
-        lambda s: s.try_cast("int"),
-    )
-    s_vals = _to_doubles(F.regexp_extract(value, SPARSE_RE, 4), ", ?")
+    s_label_t = F.regexp_extract(value, SPARSE_RE, 1)
+    s_size_t = F.regexp_extract(value, SPARSE_RE, 2)
+    s_idx_tok = _tokens(F.regexp_extract(value, SPARSE_RE, 3), ", ?")
+    s_val_tok = _tokens(F.regexp_extract(value, SPARSE_RE, 4), ", ?")
+
+    l_label_t = F.regexp_extract(value, LEGACY_RE, 1)
+    l_tok = _tokens(F.regexp_extract(value, LEGACY_RE, 2), " ")
+
+    label_t = F.when(is_dense, d_label_t).when(is_sparse, s_label_t).when(is_legacy, l_label_t)
+    num_tok = F.when(is_dense, d_tok).when(is_sparse, s_val_tok).when(is_legacy, l_tok)
+    label = label_t.try_cast("double")
+    nums = _doubles(num_tok)
+
+    s_size = s_size_t.try_cast("int")
+    s_idx = F.transform(s_idx_tok, lambda t: t.try_cast("int"))
     s_dense = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
         lambda i: F.when(
-            F.array_position(s_idx, i) > 0, F.element_at(s_vals, F.array_position(s_idx, i).cast("int"))
+            F.array_position(s_idx, i) > 0, F.element_at(nums, F.array_position(s_idx, i).cast("int"))
         ).otherwise(F.lit(0.0)),
     )
     s_problem = (
-        F.when(s_size != width, F.lit(f"sparse size is not {width}"))
-        .when(F.size(s_idx) != F.size(s_vals), F.lit("sparse index and value counts differ"))
+        F.when(~s_size_t.rlike(INT_FULL_RE) | ~_all_match(s_idx_tok, INT_FULL_RE),
+               F.lit("sparse size or index is not an integer"))
+        .when(s_size != width, F.lit(f"sparse size is not {width}"))
+        .when(F.size(s_idx) != F.size(nums), F.lit("sparse index and value counts differ"))
         .when(~F.coalesce(F.forall(s_idx, lambda i: i.isNotNull() & (i < width)), F.lit(False)),
               F.lit("sparse index out of range"))
         .when(F.size(F.array_distinct(s_idx)) != F.size(s_idx), F.lit("repeated sparse index"))
-        .when(~_finite_all(s_vals), F.lit("non-finite number"))
     )
-
-    l_label = F.regexp_extract(value, LEGACY_RE, 1).try_cast("double")
-    l_feats = _to_doubles(F.regexp_extract(value, LEGACY_RE, 2), " ")
-
-    label = F.when(is_dense, d_label).when(is_sparse, s_label).when(is_legacy, l_label)
-    raw_feats = F.when(is_dense, d_feats).when(is_legacy, l_feats)
-
-    width_problem = F.when(
-        F.size(raw_feats) != width,
-        F.concat(F.lit(f"expected {width} features, found "), F.size(raw_feats).cast("string")),
-    ).when(~_finite_all(raw_feats), F.lit("non-finite number"))
+    count_problem = F.when(
+        F.size(nums) != width,
+        F.concat(F.lit(f"expected {width} features, found "), F.size(nums).cast("string")),
+    )
 
     reason = (
         F.when(F.trim(value) == "", F.lit("blank line"))
         .when(~(is_dense | is_sparse | is_legacy), F.lit("not a dense, sparse or legacy labeled point"))
-        .when(~F.coalesce(F.abs(label) < F.lit(INF), F.lit(False)), F.lit("non-finite label"))
+        .when(~label_t.rlike(NUM_FULL_RE) | ~_all_match(num_tok, NUM_FULL_RE), F.lit("a token is not a number"))
+        .when(~F.coalesce(F.abs(label) < F.lit(INF), F.lit(False)) | ~_finite_all(nums),
+              F.lit("non-finite number"))
         .when(is_sparse, s_problem)
-        .otherwise(width_problem)
+        .otherwise(count_problem)
     )
-    features = F.when(reason.isNull(), F.when(is_sparse, s_dense).otherwise(raw_feats))
+    features = F.when(reason.isNull(), F.when(is_sparse, s_dense).otherwise(nums))
     return F.struct(
         F.when(reason.isNull(), label).alias("label"),
         features.alias("features"),

@@ -191,6 +191,42 @@ def fit_from_moments(mom: DataFrame, width: int, iterations: int = DEFAULT_ITERA
     return mom.mapInPandas(run, schema)
 
 
+def fit_with_progress(df: DataFrame, state_path: str, features: str = "features", label: str = "label",
+                      width: int = 10, iterations: int = DEFAULT_ITERATIONS, step: float = DEFAULT_STEP,
+                      max_new_iterations: int | None = None):
+    """Gradient descent that saves its iterate after every iteration.
+
+    The moments are computed once and saved with the first state; a later
+    call with the same ``state_path`` continues from the last saved iterate
+    and its ``t`` (the step schedule continues, it does not restart), so a
+    stopped fit ends with exactly the weights of an uninterrupted one.
+    ``max_new_iterations`` bounds the work of one call. Returns
+    ``(weights, t, finished)``.
+    """
+    from slopekit.sources.progress import load_progress, save_progress
+
+    state = load_progress(df.sparkSession, state_path)
+    if state is None:
+        row = moments(df, features, label, width).first()
+        if row is None or row["n"] == 0:
+            raise ValueError("cannot fit a linear model on an empty training set")
+        state = {"sxx": list(row["sxx"]), "sxy": list(row["sxy"]), "syy": row["syy"], "n": row["n"],
+                 "t": 0, "w": [0.0] * width, "finished": False}
+        save_progress(df.sparkSession, state_path, state)
+    done = 0
+    while not state["finished"] and (max_new_iterations is None or done < max_new_iterations):
+        w, t, hist = descend(state["sxx"], state["sxy"], state["syy"], state["n"], width,
+                             iterations=min(iterations, state["t"] + 1), step=step,
+                             start=state["w"], start_t=state["t"])
+        moved = hist[-1][2]
+        finished = t >= iterations or (
+            t >= 2 and moved is not None and moved < TOLERANCE * max(float(np.linalg.norm(w)), 1.0))
+        state = {**state, "t": int(t), "w": w.tolist(), "finished": bool(finished)}
+        save_progress(df.sparkSession, state_path, state)
+        done += 1
+    return state["w"], state["t"], state["finished"]
+
+
 def dot(weights: Sequence[float] | Column, features: Column, width: int) -> Column:
     """``weights . features`` unrolled, so it stays inside code generation."""
     if isinstance(weights, Column):
