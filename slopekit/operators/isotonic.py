@@ -72,19 +72,20 @@ def pav_blocks(w: np.ndarray, wy: np.ndarray):
     return block_of, np.asarray(bw, dtype=np.float64), np.asarray(bs, dtype=np.float64)
 
 
-def _chunk_column(stats: DataFrame, feature: str, n: int, rows_per_chunk: int) -> DataFrame:
+def _chunk_column(stats: DataFrame, feature: str, n: int, rows_per_chunk: int) -> tuple[DataFrame, bool]:
+    """Add ``_chunk``; the flag says whether there is more than one chunk."""
     chunks = min(MAX_CHUNKS, max(1, math.ceil(n / rows_per_chunk)))
     if chunks == 1:
-        return stats.withColumn("_chunk", F.lit(0).cast("int"))
+        return stats.withColumn("_chunk", F.lit(0).cast("int")), False
     probs = [i / chunks for i in range(1, chunks)]
     cuts = sorted(set(stats.approxQuantile(feature, probs, 1.0 / (4 * chunks))))
     splits = [-math.inf] + cuts + [math.inf]
     splits = [s for i, s in enumerate(splits) if i == 0 or s > splits[i - 1]]
     if len(splits) < 3:
-        return stats.withColumn("_chunk", F.lit(0).cast("int"))
+        return stats.withColumn("_chunk", F.lit(0).cast("int")), False
     # Bucket i holds [splits[i], splits[i+1]); the lookup is a binary search.
     b = Bucketizer(splits=splits, inputCol=feature, outputCol="_chunkd")
-    return b.transform(stats).withColumn("_chunk", F.col("_chunkd").cast("int")).drop("_chunkd")
+    return b.transform(stats).withColumn("_chunk", F.col("_chunkd").cast("int")).drop("_chunkd"), True
 
 
 def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label", weight: str | None = "weight",
@@ -102,7 +103,7 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
     )
     stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     n = stats.count()
-    stats = _chunk_column(stats, "feature", n, rows_per_chunk)
+    stats, several = _chunk_column(stats, "feature", n, rows_per_chunk)
 
     gfields = [f for f in stats.schema.fields if f.name in gcols]
     local_schema = T.StructType(
@@ -136,10 +137,15 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
         stats.select(*gcols, "_chunk", "feature", "tw", "twy")
         .groupBy(*gcols, "_chunk")
         .applyInPandas(local_pav, local_schema)
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    stats.unpersist()
-
+    if not several:
+        # One chunk per group: the local pools are already the final ones.
+        fitted = local.select(*gcols, "feature", F.col("tw").alias("total_weight"),
+                              (F.col("_bs") / F.col("_bw") * F.lit(sign)).alias("fitted"),
+                              F.col("_next").alias("next_feature"))
+        return fitted.drop(_ALL) if not groups else fitted
+
+    local = local.persist(StorageLevel.MEMORY_AND_DISK)
     blocks = local.filter("_head").select(
         *gcols, "_chunk", "_blk", "_bw", "_bs", F.col("feature").alias("_lo"),
         (F.col("_bs") / F.col("_bw")).alias("_mean"),
