@@ -30,7 +30,7 @@ def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
     """
     base = _root_uri(spark, root)
     files = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+        spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_uri"), F.split(F.col("value"), "\n", -1).alias("_lines"))
     )
     # Drop the scheme and authority, then the root folder itself.
