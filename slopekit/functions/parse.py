@@ -24,19 +24,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal literal: sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. Matched against single tokens only.
+# fraction), optional exponent. Tokens are not matched against this pattern
+# one by one: a token is a literal exactly when it uses only the characters
+# of NUM_CHARS and parses as a double (the JVM parser accepts no other string
+# built from those characters), which is far cheaper on long lines.
 NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-NUM_FULL_RE = rf"^{NUM}$"
-INT_FULL_RE = r"^[0-9]+$"
+NUM_CHARS = r"[0-9eE+.\-]"
 
 # Line shapes use only character classes, never a repeated group, so the JVM
 # matcher runs in constant stack depth even on lines with thousands of
-# numbers; the tokens inside are then checked one by one.
+# numbers.
 _ATOM = r"[^,()\[\]]*"
 _LIST = r"[^()\[\]]*"
 DENSE_RE = rf"^\(({_ATOM}), ?\[({_LIST})\]\)$"
 SPARSE_RE = rf"^\(({_ATOM}), ?\(({_ATOM}), ?\[({_LIST})\], ?\[({_LIST})\]\)\)$"
 LEGACY_RE = r"^([^,()\[\]]*),([^,()\[\]]*)$"
+# Lists are checked with plain character classes (no repeated groups): a
+# bracket list holds number characters, commas and spaces, and a space may
+# only follow a comma; empty tokens from doubled separators fail to parse.
+_BRACKET_LIST_RE = r"^[0-9eE+.\-, ]*$"
+_LEGACY_LIST_RE = r"^[0-9eE+.\- ]*$"
+_INT_LIST_RE = r"^[0-9, ]*$"
+_STRAY_SPACE_RE = r"(^|[^,]) "
+_LABEL_RE = rf"^{NUM_CHARS}+$"
 
 INF = float("inf")
 
@@ -45,76 +55,78 @@ def _tokens(list_text: Column, sep: str) -> Column:
     return F.when(list_text == "", F.array().cast("array<string>")).otherwise(F.split(list_text, sep, -1))
 
 
-def _all_match(tokens: Column, pattern: str) -> Column:
-    return F.coalesce(F.forall(tokens, lambda t: t.rlike(pattern)), F.lit(False))
-
-
-def _finite_all(arr: Column) -> Column:
-    return F.coalesce(F.forall(arr, lambda x: F.abs(x) < F.lit(INF)), F.lit(False))
-
-
-def _doubles(tokens: Column) -> Column:
-    return F.transform(tokens, lambda t: t.try_cast("double"))
-
-
-def parse_point_text(value: Column, width: int = 10) -> Column:
-    """Struct ``(label, features, reason)`` for one labeled-point line."""
-    is_dense = value.rlike(DENSE_RE)
-    is_sparse = value.rlike(SPARSE_RE)
-    is_legacy = value.rlike(LEGACY_RE)
-
-    d_label_t = F.regexp_extract(value, DENSE_RE, 1)
-    d_tok = _tokens(F.regexp_extract(value, DENSE_RE, 2), ", ?")
-
-    s_label_t = F.regexp_extract(value, SPARSE_RE, 1)
-    s_size_t = F.regexp_extract(value, SPARSE_RE, 2)
-    s_idx_tok = _tokens(F.regexp_extract(value, SPARSE_RE, 3), ", ?")
-    s_val_tok = _tokens(F.regexp_extract(value, SPARSE_RE, 4), ", ?")
-
-    l_label_t = F.regexp_extract(value, LEGACY_RE, 1)
-    l_tok = _tokens(F.regexp_extract(value, LEGACY_RE, 2), " ")
-
-    label_t = F.when(is_dense, d_label_t).when(is_sparse, s_label_t).when(is_legacy, l_label_t)
-    num_tok = F.when(is_dense, d_tok).when(is_sparse, s_val_tok).when(is_legacy, l_tok)
-    label = label_t.try_cast("double")
-    nums = _doubles(num_tok)
+def with_parsed_points(lines: DataFrame, value_col: str = "value", width: int = 10) -> DataFrame:
+    """Add ``label``, ``features`` and ``reason`` columns to a line table.
 
-    s_size = s_size_t.try_cast("int")
-    s_idx = F.transform(s_idx_tok, lambda t: t.try_cast("int"))
-    s_dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.when(
-            F.array_position(s_idx, i) > 0, F.element_at(nums, F.array_position(s_idx, i).cast("int"))
-        ).otherwise(F.lit(0.0)),
+    Built as a few stacked projections so every intermediate value (shape,
+    extracted parts, tokens, numbers) is computed once per line.
+    """
+    v = F.col(value_col)
+    after_paren = F.substring(v, 2, 1 << 30)
+    shaped = lines.select(
+        "*",
+        F.when(v.rlike(DENSE_RE), F.lit("d")).when(v.rlike(SPARSE_RE), F.lit("s"))
+        .when(v.rlike(LEGACY_RE), F.lit("l")).alias("_form"),
     )
+    form = F.col("_form")
+    parts = shaped.select(
+        "*",
+        F.when(form == "l", F.substring_index(v, ",", 1)).when(form.isNotNull(), F.substring_index(after_paren, ",", 1))
+        .alias("_label_t"),
+        F.when(form == "d", F.substring_index(F.substring_index(v, "]", 1), "[", -1))
+        .when(form == "s", F.substring_index(F.substring_index(v, "[", -1), "]", 1))
+        .when(form == "l", F.substring_index(v, ",", -1)).alias("_nums_t"),
+        F.when(form == "s", F.substring_index(F.substring_index(v, "(", -1), ",", 1)).alias("_size_t"),
+        F.when(form == "s", F.substring_index(F.substring_index(v, "]", 1), "[", -1)).alias("_idx_t"),
+    )
+    nums_t = F.col("_nums_t")
+    typed = parts.select(
+        "*",
+        F.col("_label_t").try_cast("double").alias("_label"),
+        F.transform(_tokens(nums_t, ", ?"), lambda t: t.try_cast("double")).alias("_bnums"),
+        F.transform(_tokens(nums_t, " "), lambda t: t.try_cast("double")).alias("_lnums"),
+        F.transform(_tokens(F.col("_idx_t"), ", ?"), lambda t: t.try_cast("int")).alias("_idx"),
+    ).select(
+        "*",
+        F.when(form == "l", F.col("_lnums")).otherwise(F.col("_bnums")).alias("_nums"),
+    )
+    nums, idx, label = F.col("_nums"), F.col("_idx"), F.col("_label")
+    list_ok = F.when(form == "l", nums_t.rlike(_LEGACY_LIST_RE)).otherwise(
+        nums_t.rlike(_BRACKET_LIST_RE) & ~nums_t.rlike(_STRAY_SPACE_RE))
+    all_parsed = F.coalesce(F.forall(nums, lambda x: x.isNotNull()), F.lit(False))
+    finite = F.coalesce(F.forall(nums, lambda x: F.abs(x) < F.lit(INF)), F.lit(False)) & (F.abs(label) < F.lit(INF))
     s_problem = (
-        F.when(~s_size_t.rlike(INT_FULL_RE) | ~_all_match(s_idx_tok, INT_FULL_RE),
+        F.when(~F.col("_size_t").rlike(r"^[0-9]+$") | ~F.col("_idx_t").rlike(_INT_LIST_RE)
+               | F.col("_idx_t").rlike(_STRAY_SPACE_RE)
+               | ~F.coalesce(F.forall(idx, lambda i: i.isNotNull()), F.lit(False)),
                F.lit("sparse size or index is not an integer"))
-        .when(s_size != width, F.lit(f"sparse size is not {width}"))
-        .when(F.size(s_idx) != F.size(nums), F.lit("sparse index and value counts differ"))
-        .when(~F.coalesce(F.forall(s_idx, lambda i: i.isNotNull() & (i < width)), F.lit(False)),
-              F.lit("sparse index out of range"))
-        .when(F.size(F.array_distinct(s_idx)) != F.size(s_idx), F.lit("repeated sparse index"))
-    )
-    count_problem = F.when(
-        F.size(nums) != width,
-        F.concat(F.lit(f"expected {width} features, found "), F.size(nums).cast("string")),
+        .when(F.col("_size_t").try_cast("int") != width, F.lit(f"sparse size is not {width}"))
+        .when(F.size(idx) != F.size(nums), F.lit("sparse index and value counts differ"))
+        .when(~F.forall(idx, lambda i: i < width), F.lit("sparse index out of range"))
+        .when(F.size(F.array_distinct(idx)) != F.size(idx), F.lit("repeated sparse index"))
     )
-
     reason = (
-        F.when(F.trim(value) == "", F.lit("blank line"))
-        .when(~(is_dense | is_sparse | is_legacy), F.lit("not a dense, sparse or legacy labeled point"))
-        .when(~label_t.rlike(NUM_FULL_RE) | ~_all_match(num_tok, NUM_FULL_RE), F.lit("a token is not a number"))
-        .when(~F.coalesce(F.abs(label) < F.lit(INF), F.lit(False)) | ~_finite_all(nums),
-              F.lit("non-finite number"))
-        .when(is_sparse, s_problem)
-        .otherwise(count_problem)
+        F.when(F.trim(v) == "", F.lit("blank line"))
+        .when(form.isNull(), F.lit("not a dense, sparse or legacy labeled point"))
+        .when(~F.col("_label_t").rlike(_LABEL_RE) | label.isNull() | ~list_ok | ~all_parsed,
+              F.lit("a token is not a number"))
+        .when(~finite, F.lit("non-finite number"))
+        .when(form == "s", s_problem)
+        .when(F.size(nums) != width,
+              F.concat(F.lit(f"expected {width} features, found "), F.size(nums).cast("string")))
     )
-    features = F.when(reason.isNull(), F.when(is_sparse, s_dense).otherwise(nums))
-    return F.struct(
-        F.when(reason.isNull(), label).alias("label"),
-        features.alias("features"),
-        reason.alias("reason"),
+    checked = typed.select("*", reason.alias("_reason"))
+    ok = F.col("_reason").isNull()
+    dense_of_sparse = F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda i: F.when(F.array_position(idx, i) > 0,
+                         F.element_at(nums, F.array_position(idx, i).cast("int"))).otherwise(F.lit(0.0)),
+    )
+    return checked.select(
+        *lines.columns,
+        F.when(ok, label).alias("label"),
+        F.when(ok, F.when(form == "s", dense_of_sparse).otherwise(nums)).alias("features"),
+        F.col("_reason").alias("reason"),
     )
 
 
@@ -131,7 +143,7 @@ def parse_observation_text(value: Column) -> Column:
     fields = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
     trimmed = F.transform(fields, lambda f: F.regexp_replace(f, r"^\s+|\s+$", ""))
     numeric = F.coalesce(
-        F.forall(trimmed, lambda f: f.rlike(NUM_FULL_RE) & (F.abs(f.try_cast("double")) < F.lit(INF))),
+        F.forall(trimmed, lambda f: f.rlike(_LABEL_RE) & (F.abs(f.try_cast("double")) < F.lit(INF))),
         F.lit(False),
     )
     reason = (
@@ -148,12 +160,6 @@ def parse_observation_text(value: Column) -> Column:
     )
 
 
-def with_parsed_points(lines: DataFrame, value_col: str = "value", width: int = 10) -> DataFrame:
-    """Add ``label``, ``features`` and ``reason`` columns to a line table."""
-    p = parse_point_text(F.col(value_col), width).alias("_p")
-    return lines.select("*", p).select(*lines.columns, "_p.label", "_p.features", "_p.reason")
-
-
 def with_parsed_observations(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``label``, ``feature``, ``weight`` and ``reason`` to a line table."""
     p = parse_observation_text(F.col(value_col)).alias("_p")

@@ -315,7 +315,7 @@ def publish_scheme_models(spark: SparkSession, folder: str, models_root: str | N
     import hashlib
     import json
 
-    from slopekit.sources.models import is_complete_model, linear_metadata, path_exists
+    from slopekit.sources.models import is_complete_model, linear_metadata, path_exists, save_all
 
     run = run_folder(spark, "publish")
     models_root = models_root or f"{run}/models"
@@ -324,15 +324,16 @@ def publish_scheme_models(spark: SparkSession, folder: str, models_root: str | N
     schemes = read_table(spark, folder, "schemes").select("scheme_id", "scheme_code")
     table = fits.join(small_side(schemes), "scheme_id").select("scheme_id", "scheme_code", "n", "weights").persist()
     meta = json.dumps(linear_metadata(WIDTH), separators=(",", ":"))
-    new_rows = []
+    new_rows, saves = [], []
     for r in table.collect():
         fp = hashlib.sha1(json.dumps([r["weights"], r["n"]]).encode()).hexdigest()[:12]
         path = f"{models_root}/{r['scheme_code']}/linear/{fp}"
         if not path_exists(spark, path):
-            save_linear_model(spark, path, r["weights"], 0.0)
+            saves.append(lambda path=path, w=r["weights"]: save_linear_model(spark, path, w, 0.0))
         elif not is_complete_model(spark, path):
             raise RuntimeError(f"incomplete model folder left by another writer: {path}")
         new_rows.append((r["scheme_id"], "linear", path, meta, list(r["weights"]), 0.0))
+    save_all(saves)
     entries = spark.createDataFrame(
         new_rows, "scheme_id bigint, kind string, model_path string, metadata string, weights array<double>, "
                   "intercept double").withColumn("saved_at", F.current_timestamp())

@@ -12,6 +12,7 @@ are produced.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from slopekit.plans.inputs import SEED, TEST_FRACTION, WIDTH, parsed_observation
     run_folder, split_lines
 from slopekit.plans.monotone_queries import fit_and_score
 from slopekit.sources.models import (
-    is_complete_model, load_linear_model, path_exists, refuse_existing, report_line, save_isotonic_model,
+    is_complete_model, load_linear_model, path_exists, refuse_existing, report_line, save_all, save_isotonic_model,
     save_linear_model, write_text_report,
 )
 from slopekit.sources.tables import read_table
@@ -129,7 +130,8 @@ def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str,
     report holds ``prediction<TAB><TAB>label`` for every test line.
     """
     _check_outputs(spark, [model_path, report_path, quarantine_path], resume)
-    parsed = with_parsed_points(lines, width=WIDTH)
+    # Parsed once; quarantine, fit, report and error all read this copy.
+    parsed = with_parsed_points(lines, width=WIDTH).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_path and not path_exists(spark, quarantine_path):
         write_quarantine(parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
@@ -150,7 +152,7 @@ def run_monotone_text_job(spark: SparkSession, lines: DataFrame, model_path: str
                           quarantine_path: str | None = None, resume: bool = False) -> DataFrame:
     """label,feature text to a saved monotone model; returns one row n, mse."""
     _check_outputs(spark, [model_path, quarantine_path], resume)
-    parsed = with_parsed_observations(lines)
+    parsed = with_parsed_observations(lines).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_path and not path_exists(spark, quarantine_path):
         write_quarantine(parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
@@ -185,7 +187,8 @@ def antitonic_regression_job(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction and label of every test line, also written as text."""
     lines = read_table(spark, folder, "point_lines")
-    valid = split_lines(with_parsed_points(lines, width=WIDTH).filter(F.col("reason").isNull()))
+    valid = split_lines(with_parsed_points(lines, width=WIDTH).filter(F.col("reason").isNull())).persist(
+        StorageLevel.MEMORY_AND_DISK)
     weights, _ = fit_weights(valid.filter(~F.col("is_test")), width=WIDTH)
     scored = valid.filter("is_test").withColumn("prediction", dot(weights, F.col("features"), WIDTH))
     rows = scored.select(*LINE_COLS, "prediction", "label")
@@ -223,7 +226,8 @@ def linear_job_unseeded_split(spark: SparkSession, folder: str) -> DataFrame:
     Each run draws a different split, so its result varies between runs.
     """
     lines = read_table(spark, folder, "point_lines")
-    valid = with_parsed_points(lines, width=WIDTH).filter(F.col("reason").isNull())
+    valid = with_parsed_points(lines, width=WIDTH).filter(F.col("reason").isNull()).persist(
+        StorageLevel.MEMORY_AND_DISK)
     test, train = valid.randomSplit([1.0, 9.0])
     weights, _ = fit_weights(train, width=WIDTH)
     scored = test.withColumn("prediction", dot(weights, F.col("features"), WIDTH))
@@ -251,14 +255,14 @@ def linear_job_by_scheme_folder(spark: SparkSession, folder: str, models_root: s
     models_root = models_root or f"{run_folder(spark, 'linear-by-scheme')}/models"
     lines = read_table(spark, folder, "point_lines").withColumn("scheme_code", scheme_code_of(F.col("file_path")))
     valid = split_lines(with_parsed_points(lines.filter(F.col("scheme_code").isNotNull()), width=WIDTH)
-                        .filter(F.col("reason").isNull()))
+                        .filter(F.col("reason").isNull())).persist(StorageLevel.MEMORY_AND_DISK)
     fits = fit_by_group(valid.filter(~F.col("is_test")), ["scheme_code"], width=WIDTH).select(
         "scheme_code", F.col("n").alias("n_train"), "weights").persist()
     table = fits.collect()
     for r in table:
         refuse_existing(spark, f"{models_root}/{r['scheme_code']}")
-    for r in table:
-        save_linear_model(spark, f"{models_root}/{r['scheme_code']}", r["weights"], 0.0)
+    save_all([lambda r=r: save_linear_model(spark, f"{models_root}/{r['scheme_code']}", r["weights"], 0.0)
+              for r in table])
     scored = score_by_group(valid.filter("is_test"), small_side(fits), ["scheme_code"])
     err = mse(scored, groups=["scheme_code"]).withColumnRenamed("n", "n_test")
     return fits.join(err, "scheme_code", "left").select(
@@ -273,7 +277,7 @@ def isotonic_job_by_scheme_folder(spark: SparkSession, folder: str, models_root:
     lines = read_table(spark, folder, "observation_lines").withColumn(
         "scheme_code", scheme_code_of(F.col("file_path")))
     valid = split_lines(with_parsed_observations(lines.filter(F.col("scheme_code").isNotNull()))
-                        .filter(F.col("reason").isNull()))
+                        .filter(F.col("reason").isNull())).persist(StorageLevel.MEMORY_AND_DISK)
     train = valid.filter(~F.col("is_test"))
     fit, scored = fit_and_score(train, valid.filter("is_test"), True, groups=("scheme_code",))
     fit = fit.persist()
@@ -281,8 +285,8 @@ def isotonic_job_by_scheme_folder(spark: SparkSession, folder: str, models_root:
     codes = [r["scheme_code"] for r in kn.select("scheme_code").distinct().collect()]
     for c in codes:
         refuse_existing(spark, f"{models_root}/{c}")
-    for c in codes:
-        save_isotonic_model(spark, f"{models_root}/{c}", kn.filter(F.col("scheme_code") == c), True)
+    save_all([lambda c=c: save_isotonic_model(spark, f"{models_root}/{c}", kn.filter(F.col("scheme_code") == c), True)
+              for c in codes])
     n_train = train.groupBy("scheme_code").agg(F.count(F.lit(1)).alias("n_train"))
     k = kn.groupBy("scheme_code").agg(F.count(F.lit(1)).alias("knots"))
     err = mse(scored, groups=["scheme_code"]).withColumnRenamed("n", "n_test")

@@ -108,6 +108,20 @@ def save_isotonic_model(spark: SparkSession, path: str, knots: DataFrame, isoton
     return path
 
 
+def save_all(jobs, threads: int = 8) -> list:
+    """Run independent save callables concurrently.
+
+    Each save is a couple of tiny Spark jobs; submitting them from several
+    threads lets the scheduler overlap them instead of paying each job's
+    latency in turn. Errors are raised after every save has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    return [f.result() for f in futures]
+
+
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(f"{path}/metadata").select(
         F.get_json_object("value", "$.class").alias("class"),
