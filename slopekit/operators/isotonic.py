@@ -137,6 +137,9 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
         stats.select(*gcols, "_chunk", "feature", "tw", "twy")
         .groupBy(*gcols, "_chunk")
         .applyInPandas(local_pav, local_schema)
+        # One row per distinct feature: small next to the input, and read
+        # several times below (segments, summaries, joins).
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     if not several:
         # One chunk per group: the local pools are already the final ones.
@@ -145,7 +148,6 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
                               F.col("_next").alias("next_feature"))
         return fitted.drop(_ALL) if not groups else fitted
 
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
     blocks = local.filter("_head").select(
         *gcols, "_chunk", "_blk", "_bw", "_bs", F.col("feature").alias("_lo"),
         (F.col("_bs") / F.col("_bw")).alias("_mean"),
