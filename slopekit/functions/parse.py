@@ -164,3 +164,22 @@ def with_parsed_observations(lines: DataFrame, value_col: str = "value") -> Data
     """Add ``label``, ``feature``, ``weight`` and ``reason`` to a line table."""
     p = parse_observation_text(F.col(value_col)).alias("_p")
     return lines.select("*", p).select(*lines.columns, "_p.label", "_p.feature", "_p.weight", "_p.reason")
+
+
+def _split_by_reason(parsed: DataFrame, valid: bool) -> DataFrame:
+    # The rows are kept by a generator over the parsed struct, not by a
+    # Filter: a Filter on ``reason`` would be pushed below the projections and
+    # re-evaluate the whole parse, while a Generate is evaluated once per row.
+    row = F.struct(*[F.col(c) for c in parsed.columns])
+    keep = (lambda r: r["reason"].isNull()) if valid else (lambda r: r["reason"].isNotNull())
+    return parsed.select(F.inline(F.filter(F.array(row), keep)))
+
+
+def valid_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of a parsed line table whose ``reason`` is null."""
+    return _split_by_reason(parsed, True)
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of a parsed line table with a rejection ``reason``."""
+    return _split_by_reason(parsed, False)

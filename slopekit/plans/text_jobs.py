@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopekit.functions.parse import with_parsed_observations, with_parsed_points
+from slopekit.functions.parse import rejected_rows, valid_rows, with_parsed_observations, with_parsed_points
 from slopekit.functions.split import hash_bucket, is_test
 from slopekit.operators.isotonic import knots
 from slopekit.operators.linear import DEFAULT_ITERATIONS, DEFAULT_STEP, dot, fit_weights, mse
@@ -37,17 +37,17 @@ LINE_COLS = ["file_path", "line_no", "landed_at"]
 def parse_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
     """Valid labeled-point lines: where they came from, label, features."""
     p = parsed_point_lines(spark, folder)
-    return p.filter(F.col("reason").isNull()).select(*LINE_COLS, "label", "features")
+    return valid_rows(p).select(*LINE_COLS, "label", "features")
 
 
 def rejected_point_lines(lines: DataFrame) -> DataFrame:
     p = with_parsed_points(lines, width=WIDTH)
-    return p.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason")
+    return rejected_rows(p).select(*LINE_COLS, "value", "reason")
 
 
 def rejected_observation_lines(lines: DataFrame) -> DataFrame:
     p = with_parsed_observations(lines)
-    return p.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason")
+    return rejected_rows(p).select(*LINE_COLS, "value", "reason")
 
 
 def write_quarantine(df: DataFrame, path: str) -> DataFrame:
@@ -65,7 +65,7 @@ def reject_invalid_point_lines(spark: SparkSession, folder: str) -> DataFrame:
 def parse_observation_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid label,feature lines as weighted observations (weight 1)."""
     p = parsed_observation_lines(spark, folder)
-    return p.filter(F.col("reason").isNull()).select(*LINE_COLS, "label", "feature", "weight")
+    return valid_rows(p).select(*LINE_COLS, "label", "feature", "weight")
 
 
 def reject_invalid_observation_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def dedupe_relanded_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_hash_split(spark: SparkSession, folder: str) -> DataFrame:
     """Valid observation lines split by a seeded hash of the line text."""
-    p = parsed_observation_lines(spark, folder).filter(F.col("reason").isNull())
+    p = valid_rows(parsed_observation_lines(spark, folder))
     return p.select(*LINE_COLS, is_test(hash_bucket("value", seed=SEED), TEST_FRACTION).alias("is_test"))
 
 
@@ -133,9 +133,9 @@ def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str,
     # Parsed once; quarantine, fit, report and error all read this copy.
     parsed = with_parsed_points(lines, width=WIDTH).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_path and not path_exists(spark, quarantine_path):
-        write_quarantine(parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason"),
+        write_quarantine(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
-    valid = split_lines(parsed.filter(F.col("reason").isNull()))
+    valid = split_lines(valid_rows(parsed))
     if resume and is_complete_model(spark, model_path):
         weights = load_linear_model(spark, model_path).first()["weights"]
     else:
@@ -154,9 +154,9 @@ def run_monotone_text_job(spark: SparkSession, lines: DataFrame, model_path: str
     _check_outputs(spark, [model_path, quarantine_path], resume)
     parsed = with_parsed_observations(lines).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_path and not path_exists(spark, quarantine_path):
-        write_quarantine(parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason"),
+        write_quarantine(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
-    valid = split_lines(parsed.filter(F.col("reason").isNull()))
+    valid = split_lines(valid_rows(parsed))
     fit, scored = fit_and_score(valid.filter(~F.col("is_test")), valid.filter("is_test"), increasing)
     if not (resume and path_exists(spark, model_path)):
         save_isotonic_model(spark, model_path, knots(fit), increasing)
@@ -187,7 +187,7 @@ def antitonic_regression_job(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction and label of every test line, also written as text."""
     lines = read_table(spark, folder, "point_lines")
-    valid = split_lines(with_parsed_points(lines, width=WIDTH).filter(F.col("reason").isNull())).persist(
+    valid = split_lines(valid_rows(with_parsed_points(lines, width=WIDTH))).persist(
         StorageLevel.MEMORY_AND_DISK)
     weights, _ = fit_weights(valid.filter(~F.col("is_test")), width=WIDTH)
     scored = valid.filter("is_test").withColumn("prediction", dot(weights, F.col("features"), WIDTH))
@@ -201,7 +201,7 @@ def linear_model_save(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'linear-model')}/model"
     refuse_existing(spark, path)
     lines = read_table(spark, folder, "point_lines")
-    valid = split_lines(with_parsed_points(lines, width=WIDTH).filter(F.col("reason").isNull()))
+    valid = split_lines(valid_rows(with_parsed_points(lines, width=WIDTH)))
     weights, _ = fit_weights(valid.filter(~F.col("is_test")), width=WIDTH)
     save_linear_model(spark, path, weights, 0.0)
     return load_linear_model(spark, path)
@@ -214,7 +214,7 @@ def isotonic_model_save(spark: SparkSession, folder: str) -> DataFrame:
 
     path = f"{run_folder(spark, 'isotonic-model')}/model"
     refuse_existing(spark, path)
-    valid = split_lines(parsed_observation_lines(spark, folder).filter(F.col("reason").isNull()))
+    valid = split_lines(valid_rows(parsed_observation_lines(spark, folder)))
     fit = monotone_fit(valid.filter(~F.col("is_test")), increasing=True)
     save_isotonic_model(spark, path, knots(fit), True)
     return load_isotonic_model(spark, path).select("boundary", "prediction", "isotonic")
@@ -226,7 +226,7 @@ def linear_job_unseeded_split(spark: SparkSession, folder: str) -> DataFrame:
     Each run draws a different split, so its result varies between runs.
     """
     lines = read_table(spark, folder, "point_lines")
-    valid = with_parsed_points(lines, width=WIDTH).filter(F.col("reason").isNull()).persist(
+    valid = valid_rows(with_parsed_points(lines, width=WIDTH)).persist(
         StorageLevel.MEMORY_AND_DISK)
     test, train = valid.randomSplit([1.0, 9.0])
     weights, _ = fit_weights(train, width=WIDTH)
@@ -254,8 +254,8 @@ def linear_job_by_scheme_folder(spark: SparkSession, folder: str, models_root: s
 
     models_root = models_root or f"{run_folder(spark, 'linear-by-scheme')}/models"
     lines = read_table(spark, folder, "point_lines").withColumn("scheme_code", scheme_code_of(F.col("file_path")))
-    valid = split_lines(with_parsed_points(lines.filter(F.col("scheme_code").isNotNull()), width=WIDTH)
-                        .filter(F.col("reason").isNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = split_lines(valid_rows(with_parsed_points(lines.filter(F.col("scheme_code").isNotNull()), width=WIDTH))
+                        ).persist(StorageLevel.MEMORY_AND_DISK)
     fits = fit_by_group(valid.filter(~F.col("is_test")), ["scheme_code"], width=WIDTH).select(
         "scheme_code", F.col("n").alias("n_train"), "weights").persist()
     table = fits.collect()
@@ -276,8 +276,8 @@ def isotonic_job_by_scheme_folder(spark: SparkSession, folder: str, models_root:
     models_root = models_root or f"{run_folder(spark, 'isotonic-by-scheme')}/models"
     lines = read_table(spark, folder, "observation_lines").withColumn(
         "scheme_code", scheme_code_of(F.col("file_path")))
-    valid = split_lines(with_parsed_observations(lines.filter(F.col("scheme_code").isNotNull()))
-                        .filter(F.col("reason").isNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = split_lines(valid_rows(with_parsed_observations(lines.filter(F.col("scheme_code").isNotNull())))
+                        ).persist(StorageLevel.MEMORY_AND_DISK)
     train = valid.filter(~F.col("is_test"))
     fit, scored = fit_and_score(train, valid.filter("is_test"), True, groups=("scheme_code",))
     fit = fit.persist()

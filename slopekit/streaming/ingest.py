@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slopekit.functions.parse import with_parsed_observations, with_parsed_points
+from slopekit.functions.parse import rejected_rows, valid_rows, with_parsed_observations, with_parsed_points
 from slopekit.operators.current import latest_by_key
 from slopekit.sources.models import _publish, _staging, path_exists
 from slopekit.sources.tables import read_current_version, write_next_version
@@ -57,8 +57,8 @@ def point_ingest_batch(typed: str, quarantine: str, width: int = 10) -> Callable
 
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_points(batch, width=width).persist()
-        publish_batch(parsed.filter(F.col("reason").isNull()).select(*LINE_COLS, "label", "features"), typed, batch_id)
-        publish_batch(parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason"),
+        publish_batch(valid_rows(parsed).select(*LINE_COLS, "label", "features"), typed, batch_id)
+        publish_batch(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                       quarantine, batch_id)
         parsed.unpersist()
 
@@ -68,9 +68,9 @@ def point_ingest_batch(typed: str, quarantine: str, width: int = 10) -> Callable
 def observation_ingest_batch(typed: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_observations(batch).persist()
-        publish_batch(parsed.filter(F.col("reason").isNull()).select(*LINE_COLS, "label", "feature", "weight"),
+        publish_batch(valid_rows(parsed).select(*LINE_COLS, "label", "feature", "weight"),
                       typed, batch_id)
-        publish_batch(parsed.filter(F.col("reason").isNotNull()).select(*LINE_COLS, "value", "reason"),
+        publish_batch(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                       quarantine, batch_id)
         parsed.unpersist()
 
