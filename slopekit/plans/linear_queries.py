@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -245,7 +246,8 @@ def linear_regression_table_job(spark: SparkSession, folder: str, model_path: st
     refuse_existing(spark, model_path)
     from slopekit.operators.current import current_points
 
-    cur = current_points(read_table(spark, folder, "risk_points"))
+    # Read by the quarantine, the fit and the error: computed once.
+    cur = current_points(read_table(spark, folder, "risk_points")).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine(unusable_points(cur), quarantine_path)
     weights, scored = linear_table_fit_and_score(cur.filter(point_usable(F.col("label"), F.col("features"), WIDTH)))
     save_linear_model(spark, model_path, weights, 0.0)
@@ -312,28 +314,36 @@ def publish_scheme_models(spark: SparkSession, folder: str, models_root: str | N
     after a stop finds the folders already saved and neither overwrites them
     nor adds a second catalog row (the catalog merge is keyed by model_path).
     """
-    import hashlib
     import json
 
-    from slopekit.sources.models import is_complete_model, linear_metadata, path_exists, save_all
+    from slopekit.sources.models import (
+        is_complete_model, linear_metadata, linear_models_frame, path_exists, save_models,
+    )
 
     run = run_folder(spark, "publish")
     models_root = models_root or f"{run}/models"
     catalog_path = catalog_path or f"{run}/catalog"
     fits = fit_by_group(usable_current_points(spark, folder), ["scheme_id"], width=WIDTH)
     schemes = read_table(spark, folder, "schemes").select("scheme_id", "scheme_code")
-    table = fits.join(small_side(schemes), "scheme_id").select("scheme_id", "scheme_code", "n", "weights").persist()
+    fingerprint = F.substring(F.sha2(F.to_json(F.struct("weights", "n")), 256), 1, 12)
+    table = (fits.join(small_side(schemes), "scheme_id")
+             .select("scheme_id", "scheme_code", "n", "weights",
+                     F.concat(F.lit(f"{models_root}/"), F.col("scheme_code"), F.lit("/linear/"), fingerprint)
+                     .alias("model_path"))
+             .persist())
     meta = json.dumps(linear_metadata(WIDTH), separators=(",", ":"))
-    new_rows, saves = [], []
-    for r in table.collect():
-        fp = hashlib.sha1(json.dumps([r["weights"], r["n"]]).encode()).hexdigest()[:12]
-        path = f"{models_root}/{r['scheme_code']}/linear/{fp}"
+    new_rows, missing = [], []
+    for r in table.select("scheme_id", "model_path", "weights").collect():
+        path = r["model_path"]
         if not path_exists(spark, path):
-            saves.append(lambda path=path, w=r["weights"]: save_linear_model(spark, path, w, 0.0))
+            missing.append(path)
         elif not is_complete_model(spark, path):
             raise RuntimeError(f"incomplete model folder left by another writer: {path}")
         new_rows.append((r["scheme_id"], "linear", path, meta, list(r["weights"]), 0.0))
-    save_all(saves)
+    if missing:
+        todo = table.filter(F.col("model_path").isin(missing)).withColumn("intercept", F.lit(0.0))
+        save_models(spark, linear_models_frame(todo), models_root, "model_path", ["weights", "intercept"],
+                    {p: linear_metadata(WIDTH) for p in missing})
     entries = spark.createDataFrame(
         new_rows, "scheme_id bigint, kind string, model_path string, metadata string, weights array<double>, "
                   "intercept double").withColumn("saved_at", F.current_timestamp())

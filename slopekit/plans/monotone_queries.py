@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,7 +141,8 @@ def isotonic_regression_table_job(spark: SparkSession, folder: str, model_path:
     model_path = model_path or f"{run}/model"
     quarantine_path = quarantine_path or f"{run}/quarantine"
     refuse_existing(spark, model_path)
-    cur = current_observations(read_table(spark, folder, "risk_observations"))
+    # Read by the quarantine, the fit and the error: computed once.
+    cur = current_observations(read_table(spark, folder, "risk_observations")).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine(unusable_observations(cur), quarantine_path)
     ok = cur.filter(observation_usable(F.col("label"), F.col("feature"), F.col("weight"))).withColumn(
         "is_test", is_test(hash_bucket("obs_id", seed=SEED)))

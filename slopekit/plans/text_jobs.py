@@ -24,8 +24,8 @@ from slopekit.plans.inputs import SEED, TEST_FRACTION, WIDTH, parsed_observation
     run_folder, split_lines
 from slopekit.plans.monotone_queries import fit_and_score
 from slopekit.sources.models import (
-    is_complete_model, load_linear_model, path_exists, refuse_existing, report_line, save_all, save_isotonic_model,
-    save_linear_model, write_text_report,
+    is_complete_model, isotonic_metadata, linear_metadata, linear_models_frame, load_linear_model, path_exists,
+    refuse_existing, report_line, save_isotonic_model, save_linear_model, save_models, write_text_report,
 )
 from slopekit.sources.tables import read_table
 
@@ -257,12 +257,11 @@ def linear_job_by_scheme_folder(spark: SparkSession, folder: str, models_root: s
     valid = split_lines(valid_rows(with_parsed_points(lines.filter(F.col("scheme_code").isNotNull()), width=WIDTH))
                         ).persist(StorageLevel.MEMORY_AND_DISK)
     fits = fit_by_group(valid.filter(~F.col("is_test")), ["scheme_code"], width=WIDTH).select(
-        "scheme_code", F.col("n").alias("n_train"), "weights").persist()
-    table = fits.collect()
-    for r in table:
-        refuse_existing(spark, f"{models_root}/{r['scheme_code']}")
-    save_all([lambda r=r: save_linear_model(spark, f"{models_root}/{r['scheme_code']}", r["weights"], 0.0)
-              for r in table])
+        "scheme_code", F.col("n").alias("n_train"), "weights",
+        F.concat(F.lit(f"{models_root}/"), F.col("scheme_code")).alias("model_path")).persist()
+    paths = [r["model_path"] for r in fits.select("model_path").collect()]
+    save_models(spark, linear_models_frame(fits.withColumn("intercept", F.lit(0.0))), models_root, "model_path",
+                ["weights", "intercept"], {p: linear_metadata(WIDTH) for p in paths})
     scored = score_by_group(valid.filter("is_test"), small_side(fits), ["scheme_code"])
     err = mse(scored, groups=["scheme_code"]).withColumnRenamed("n", "n_test")
     return fits.join(err, "scheme_code", "left").select(
@@ -283,10 +282,9 @@ def isotonic_job_by_scheme_folder(spark: SparkSession, folder: str, models_root:
     fit = fit.persist()
     kn = knots(fit, ["scheme_code"]).persist()
     codes = [r["scheme_code"] for r in kn.select("scheme_code").distinct().collect()]
-    for c in codes:
-        refuse_existing(spark, f"{models_root}/{c}")
-    save_all([lambda c=c: save_isotonic_model(spark, f"{models_root}/{c}", kn.filter(F.col("scheme_code") == c), True)
-              for c in codes])
+    save_models(spark, kn.withColumn("model_path", F.concat(F.lit(f"{models_root}/"), F.col("scheme_code"))),
+                models_root, "model_path", ["boundary", "prediction"],
+                {f"{models_root}/{c}": isotonic_metadata(True) for c in codes})
     n_train = train.groupBy("scheme_code").agg(F.count(F.lit(1)).alias("n_train"))
     k = kn.groupBy("scheme_code").agg(F.count(F.lit(1)).alias("knots"))
     err = mse(scored, groups=["scheme_code"]).withColumnRenamed("n", "n_test")

@@ -108,18 +108,57 @@ def save_isotonic_model(spark: SparkSession, path: str, knots: DataFrame, isoton
     return path
 
 
-def save_all(jobs, threads: int = 8) -> list:
-    """Run independent save callables concurrently.
-
-    Each save is a couple of tiny Spark jobs; submitting them from several
-    threads lets the scheduler overlap them instead of paying each job's
-    latency in turn. Errors are raised after every save has finished.
+def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def save_models(spark: SparkSession, models: DataFrame, root: str, path_col: str, data_cols: list[str],
+                metadata: dict[str, dict]) -> list[str]:
+    """Save many models in one Spark job, each in the standard two-folder layout.
+
+    ``models`` holds the data rows of every model (one row per linear model,
+    one row per knot for monotone models) with the target folder in
+    ``path_col``; ``metadata`` maps each target folder to its metadata. The
+    data of all models is written by one partitioned write into a staging
+    folder under ``root``; each partition is then moved to ``<model>/data``
+    next to its metadata line, and each finished model folder is renamed into
+    place. Existing targets are refused before anything is written.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        futures = [pool.submit(job) for job in jobs]
-    return [f.result() for f in futures]
+    import hashlib
+
+    paths = sorted(metadata)
+    for p in paths:
+        refuse_existing(spark, p)
+    stage = _staging(f"{root.rstrip('/')}/models")
+    key = {p: hashlib.sha1(p.encode("utf-8")).hexdigest() for p in paths}
+    keys = spark.createDataFrame([(p, k) for p, k in key.items()], f"{path_col} string, _model string")
+    (models.join(F.broadcast(keys), path_col).select("_model", *data_cols)
+     .write.partitionBy("_model").parquet(f"{stage}/data"))
+    fs, _ = _fs(spark, stage)
+    jvm = spark.sparkContext._jvm
+    for p in paths:
+        one = f"{stage}/m-{key[p]}"
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(one))
+        part = jvm.org.apache.hadoop.fs.Path(f"{stage}/data/_model={key[p]}")
+        if fs.exists(part):
+            fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{one}/data"))
+        else:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{one}/data"))
+        _write_small_file(spark, f"{one}/data/_SUCCESS", "")
+        _write_small_file(spark, f"{one}/metadata/part-00000", json.dumps(metadata[p], separators=(",", ":")) + "\n")
+        _write_small_file(spark, f"{one}/metadata/_SUCCESS", "")
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(p).getParent())
+        _publish(spark, one, p)
+    return paths
+
+
+def linear_models_frame(rows: DataFrame, path_col: str = "model_path") -> DataFrame:
+    """Rows (path, weights array, intercept) as saved-model data rows."""
+    v = rows.select(path_col, array_to_vector("weights").alias("weights"), F.col("intercept").cast("double"))
+    return MLUtils.convertVectorColumnsFromML(v, "weights")
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:

@@ -59,3 +59,26 @@ def test_report_lines_read_back_exactly(spark, scratch_dir):
     write_text_report(spark, df, path, report_line())
     back = sorted(tuple(float(v) for v in r["value"].split("\t\t")) for r in spark.read.text(path).collect())
     assert back == sorted((r["prediction"], r["label"]) for r in df.collect())
+
+
+def test_many_models_in_one_write(spark, scratch_dir):
+    from pyspark.mllib.regression import IsotonicRegressionModel, LinearRegressionModel
+
+    from slopekit.sources.models import isotonic_metadata, linear_metadata, linear_models_frame, save_models
+
+    root = os.path.join(scratch_dir, "many")
+    lin = spark.createDataFrame([(f"{root}/a/lin", [1.0, 2.0], 0.0), (f"{root}/b/lin", [3.0, 4.0], 0.5)],
+                                "model_path string, weights array<double>, intercept double")
+    save_models(spark, linear_models_frame(lin), root, "model_path", ["weights", "intercept"],
+                {f"{root}/a/lin": linear_metadata(2), f"{root}/b/lin": linear_metadata(2)})
+    b = LinearRegressionModel.load(spark.sparkContext, f"{root}/b/lin")
+    assert list(b.weights.toArray()) == [3.0, 4.0] and b.intercept == 0.5
+    kn = spark.createDataFrame([(f"{root}/c/iso", 1.0, 1.0), (f"{root}/c/iso", 2.0, 3.0), (f"{root}/d/iso", 5.0, 7.0)],
+                               "model_path string, boundary double, prediction double")
+    save_models(spark, kn, root, "model_path", ["boundary", "prediction"],
+                {f"{root}/c/iso": isotonic_metadata(True), f"{root}/d/iso": isotonic_metadata(True)})
+    c = IsotonicRegressionModel.load(spark.sparkContext, f"{root}/c/iso")
+    assert c.predict(1.5) == pytest.approx(2.0)
+    assert is_complete_model(spark, f"{root}/d/iso")
+    with pytest.raises(PathExistsError):
+        save_models(spark, kn, root, "model_path", ["boundary", "prediction"], {f"{root}/c/iso": isotonic_metadata(True)})
