@@ -43,9 +43,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _has_part_file(spark: SparkSession, folder: str) -> bool:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return False
+    return any(st.getPath().getName().startswith("part-") for st in fs.listStatus(p))
+
+
 def is_complete_model(spark: SparkSession, path: str) -> bool:
-    """True when both halves of a model folder were committed."""
-    return path_exists(spark, f"{path}/metadata/_SUCCESS") and path_exists(spark, f"{path}/data/_SUCCESS")
+    """True when both halves of a model folder hold written part files."""
+    return _has_part_file(spark, f"{path}/metadata") and _has_part_file(spark, f"{path}/data")
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:
@@ -108,13 +115,6 @@ def save_isotonic_model(spark: SparkSession, path: str, knots: DataFrame, isoton
     return path
 
 
-def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def save_models(spark: SparkSession, models: DataFrame, root: str, path_col: str, data_cols: list[str],
                 metadata: dict[str, dict]) -> list[str]:
     """Save many models in one Spark job, each in the standard two-folder layout.
@@ -134,24 +134,27 @@ def save_models(spark: SparkSession, models: DataFrame, root: str, path_col: str
         refuse_existing(spark, p)
     stage = _staging(f"{root.rstrip('/')}/models")
     key = {p: hashlib.sha1(p.encode("utf-8")).hexdigest() for p in paths}
-    keys = spark.createDataFrame([(p, k) for p, k in key.items()], f"{path_col} string, _model string")
-    (models.join(F.broadcast(keys), path_col).select("_model", *data_cols)
+    keys = spark.createDataFrame([(p, k, json.dumps(metadata[p], separators=(",", ":"))) for p, k in key.items()],
+                                 f"{path_col} string, _model string, value string")
+    keys = F.broadcast(keys)
+    (models.join(keys.select(path_col, "_model"), path_col).select("_model", *data_cols)
      .write.partitionBy("_model").parquet(f"{stage}/data"))
+    keys.select("_model", "value").write.partitionBy("_model").text(f"{stage}/metadata")
     fs, _ = _fs(spark, stage)
     jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
     for p in paths:
         one = f"{stage}/m-{key[p]}"
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(one))
-        part = jvm.org.apache.hadoop.fs.Path(f"{stage}/data/_model={key[p]}")
-        if fs.exists(part):
-            fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{one}/data"))
+        fs.mkdirs(path(one))
+        fs.rename(path(f"{stage}/metadata/_model={key[p]}"), path(f"{one}/metadata"))
+        data = path(f"{stage}/data/_model={key[p]}")
+        if fs.exists(data):
+            fs.rename(data, path(f"{one}/data"))
         else:
-            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{one}/data"))
-        _write_small_file(spark, f"{one}/data/_SUCCESS", "")
-        _write_small_file(spark, f"{one}/metadata/part-00000", json.dumps(metadata[p], separators=(",", ":")) + "\n")
-        _write_small_file(spark, f"{one}/metadata/_SUCCESS", "")
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(p).getParent())
-        _publish(spark, one, p)
+            fs.mkdirs(path(f"{one}/data"))
+        fs.mkdirs(path(p).getParent())
+        if not fs.rename(path(one), path(p)):
+            raise PathExistsError(f"could not move a model into place: {p}")
     return paths
 
 
