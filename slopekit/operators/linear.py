@@ -88,27 +88,35 @@ def _wide_moments(df: DataFrame, features: str, label: str, width: int, groups:
         rows = [list(k) + [c[0], c[1][iu].tolist(), c[2].tolist(), c[3]] for k, c in acc.items()]
         yield pd.DataFrame(rows, columns=gnames + ["n", "sxx", "sxy", "syy"])
 
-    parts = df.select(*gnames, features, label).mapInPandas(partial, schema)
-
-    def reduce(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = {g: [pdf[g].iloc[0]] for g in gnames}
-        out["n"] = [int(pdf["n"].sum())]
-        out["sxx"] = [np.sum(np.stack(pdf["sxx"].to_numpy()), axis=0).tolist()]
-        out["sxy"] = [np.sum(np.stack(pdf["sxy"].to_numpy()), axis=0).tolist()]
-        out["syy"] = [float(pdf["syy"].sum())]
-        return pd.DataFrame(out)
-
+    # One row of partial sums per task and group; small, and read three times.
+    parts = df.select(*gnames, features, label).mapInPandas(partial, schema).persist()
+    # Partials are summed per matrix position, so the reduction is spread over
+    # width^2 keys instead of landing in one task; each group is reassembled
+    # from one row per position.
+    cells = parts.select(*gnames, F.posexplode("sxx").alias("pos", "v"))
+    cell_sums = cells.groupBy(*gnames, "pos").agg(F.sum("v").alias("v"))
+    xy = parts.select(*gnames, F.posexplode("sxy").alias("pos", "v")).groupBy(*gnames, "pos").agg(F.sum("v").alias("v"))
+    totals = parts.groupBy(*gnames).agg(F.sum("n").alias("n"), F.sum("syy").alias("syy")) if gnames else \
+        parts.agg(F.sum("n").alias("n"), F.sum("syy").alias("syy"))
+
+    def assemble(t: DataFrame, name: str) -> DataFrame:
+        arr = F.transform(F.array_sort(F.collect_list(F.struct("pos", "v"))), lambda c: c["v"]).alias(name)
+        return t.groupBy(*gnames).agg(arr) if gnames else t.agg(arr)
+
+    sxx, sxy = assemble(cell_sums, "sxx"), assemble(xy, "sxy")
     if gnames:
-        return parts.groupBy(*gnames).applyInPandas(reduce, schema)
-    keyed = parts.withColumn("_all", F.lit(0))
-    key_schema = T.StructType([T.StructField("_all", T.IntegerType())] + list(schema.fields))
+        out = totals.join(sxx, gnames).join(sxy, gnames)
+    else:
+        out = _one_row_join(totals, sxx, sxy)
+    return out.select(*gnames, F.col("n").cast("long").alias("n"), "sxx", "sxy", "syy")
 
-    def reduce_all(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = reduce(pdf)
-        out.insert(0, "_all", 0)
-        return out
 
-    return keyed.groupBy("_all").applyInPandas(reduce_all, key_schema).drop("_all")
+def _one_row_join(*frames: DataFrame) -> DataFrame:
+    # Each frame is a global aggregate with exactly one row.
+    out = frames[0].withColumn("_one", F.lit(1))
+    for f in frames[1:]:
+        out = out.join(F.broadcast(f.withColumn("_one", F.lit(1))), "_one")
+    return out.drop("_one")
 
 
 def moments(df: DataFrame, features: str = "features", label: str = "label", width: int = 10,
