@@ -9,7 +9,6 @@ literal weights for a single model, so no query shuffles rows to score them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ from slopekit.functions.split import fold_of, hash_bucket, is_test
 from slopekit.functions.validity import point_problem, point_usable
 from slopekit.operators.current import latest_by_key
 from slopekit.operators.linear import (
-    DEFAULT_ITERATIONS, DEFAULT_STEP, descend, dot, fit_by_group, fit_from_moments, fit_weights, moments, mse,
+    descend, dot, fit_by_group, fit_from_moments, fit_weights, moments, mse,
     score_by_group,
 )
 from slopekit.plans.inputs import SEED, WIDTH, run_folder, split_points, usable_current_points

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slopekit.operators.linear import descend, dot, fit_by_group, fit_from_moments, fit_weights, moments, mse
+from slopekit.operators.linear import descend, dot, fit_by_group, fit_weights, mse
 
 
 def _df(spark, rows):

@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from slopekit.sources.models import (
     PathExistsError, is_complete_model, load_isotonic_model, load_linear_model, report_line, save_isotonic_model,
