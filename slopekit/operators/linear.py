@@ -188,6 +188,10 @@ def fit_from_moments(mom: DataFrame, width: int, iterations: int = DEFAULT_ITERA
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
+                if not rec["n"]:
+                    # A global aggregate over no rows: there is nothing to fit.
+                    out.append([rec[k] for k in names] + [None, 0, None, None, None, None])
+                    continue
                 s = rec[step] if isinstance(step, str) else step
                 w, t, hist = descend(rec["sxx"], rec["sxy"], rec["syy"], rec["n"], width, iterations, s)
                 out.append([rec[k] for k in names] + [

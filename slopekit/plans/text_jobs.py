@@ -113,12 +113,21 @@ def line_hash_split(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------- entry points
 
-def _check_outputs(spark: SparkSession, paths: list[str | None], resume: bool) -> None:
+def _check_outputs(spark: SparkSession, paths: list[str | None], resume: bool, model_path: str | None = None) -> None:
     for p in paths:
         if p is None:
             continue
         if not resume:
             refuse_existing(spark, p)
+    # Our own writes rename only complete folders into place, so an incomplete
+    # model folder at the target was left by another writer: refuse it rather
+    # than resume on top of it.
+    if resume and model_path and path_exists(spark, model_path) and not is_complete_model(spark, model_path):
+        raise IncompleteModelError(f"incomplete model folder at {model_path}; remove it or choose another path")
+
+
+class IncompleteModelError(RuntimeError):
+    """A model folder exists at the target but is not complete."""
 
 
 def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str, report_path: str | None = None,
@@ -129,7 +138,7 @@ def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str,
     Invalid lines are quarantined with file_path, line_no and landed_at; the
     report holds ``prediction<TAB><TAB>label`` for every test line.
     """
-    _check_outputs(spark, [model_path, report_path, quarantine_path], resume)
+    _check_outputs(spark, [model_path, report_path, quarantine_path], resume, model_path)
     # Parsed once; quarantine, fit, report and error all read this copy.
     parsed = with_parsed_points(lines, width=WIDTH).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_path and not path_exists(spark, quarantine_path):
@@ -151,7 +160,7 @@ def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str,
 def run_monotone_text_job(spark: SparkSession, lines: DataFrame, model_path: str, increasing: bool = True,
                           quarantine_path: str | None = None, resume: bool = False) -> DataFrame:
     """label,feature text to a saved monotone model; returns one row n, mse."""
-    _check_outputs(spark, [model_path, quarantine_path], resume)
+    _check_outputs(spark, [model_path, quarantine_path], resume, model_path)
     parsed = with_parsed_observations(lines).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_path and not path_exists(spark, quarantine_path):
         write_quarantine(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
