@@ -90,8 +90,13 @@ def _chunk_column(stats: DataFrame, feature: str, n: int, rows_per_chunk: int) -
 
 def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label", weight: str | None = "weight",
                  groups: Sequence[str] = (), increasing: bool = True,
-                 rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Fit per group; see the module docstring for the output columns."""
+                 rows_per_chunk: int = ROWS_PER_CHUNK, require_rows: bool = False) -> DataFrame:
+    """Fit per group; see the module docstring for the output columns.
+
+    With ``require_rows`` an input without any positive weight is an error
+    (a job that must score held-out rows needs a curve); otherwise the result
+    is simply empty.
+    """
     gcols = list(groups) if groups else [_ALL]
     src = df if groups else df.withColumn(_ALL, F.lit(0))
     sign = 1.0 if increasing else -1.0
@@ -103,6 +108,8 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
     )
     stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     n = stats.count()
+    if require_rows and n == 0:
+        raise ValueError("cannot fit a monotone curve on an empty training set")
     stats, several = _chunk_column(stats, "feature", n, rows_per_chunk)
 
     gfields = [f for f in stats.schema.fields if f.name in gcols]

@@ -32,7 +32,8 @@ def fit_and_score(train: DataFrame, test: DataFrame, increasing: bool, x: str =
                   weight: str | None = None, test_x: str | None = None, groups: tuple[str, ...] = ()):
     """Fit on ``train`` and score ``test`` at ``test_x``; return (fit, scored)."""
     g = list(groups)
-    fit = monotone_fit(train, feature=x, label="label", weight=weight, groups=g, increasing=increasing)
+    fit = monotone_fit(train, feature=x, label="label", weight=weight, groups=g, increasing=increasing,
+                       require_rows=True)
     segs = segments_from_fit(fit, g)
     rows = test
     keys = g

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from slopekit.plans.text_jobs import IncompleteModelError, run_linear_text_job
+from slopekit.plans.text_jobs import IncompleteModelError, run_linear_text_job, run_monotone_text_job
 from slopekit.sources.models import PathExistsError, is_complete_model
 
 
@@ -40,3 +40,10 @@ def test_empty_training_set_is_a_clear_error(spark, scratch_dir):
     lines = rows.selectExpr("file_path", "line_no", "current_timestamp() as landed_at", "value")
     with pytest.raises(ValueError, match="empty training set"):
         run_linear_text_job(spark, lines, os.path.join(scratch_dir, "model"))
+
+
+def test_empty_monotone_training_set_is_a_clear_error(spark, scratch_dir):
+    rows = spark.createDataFrame([("f.txt", 1, "label,feature")], "file_path string, line_no int, value string")
+    lines = rows.selectExpr("file_path", "line_no", "current_timestamp() as landed_at", "value")
+    with pytest.raises(ValueError, match="empty training set"):
+        run_monotone_text_job(spark, lines, os.path.join(scratch_dir, "model"))
