@@ -171,3 +171,24 @@ def score_isotonic_catalog(rows: DataFrame, model_catalog: DataFrame, isotonic_k
     models, segs = latest_isotonic_curves(model_catalog, isotonic_knots)
     with_model = rows.join(small_side(models.select("scheme_id", "model_id")), "scheme_id")
     return score_on_segments(with_model, segs, ["model_id"], x)
+
+
+def isotonic_validity_intervals(model_catalog: DataFrame, isotonic_knots: DataFrame) -> DataFrame:
+    """Valid monotone models with the period each one is in force (see the linear case)."""
+    v = validate_models(model_catalog, isotonic_knots).filter("valid").filter(F.col("kind") == "isotonic")
+    same_instant = Window.partitionBy("scheme_id", "saved_at")
+    v = v.withColumn("_top", F.max("model_id").over(same_instant)).filter(F.col("model_id") == F.col("_top"))
+    order = Window.partitionBy("scheme_id").orderBy("saved_at")
+    return v.select("scheme_id", "model_id", "saved_at", F.lead("saved_at").over(order).alias("until"))
+
+
+def score_isotonic_as_of(rows: DataFrame, model_catalog: DataFrame, isotonic_knots: DataFrame,
+                         x: str = "feature", at: str = "observed_at") -> DataFrame:
+    """Score rows on the monotone model their scheme had in force at ``at``."""
+    iv = small_side(isotonic_validity_intervals(model_catalog, isotonic_knots))
+    cond = (rows["scheme_id"] == iv["scheme_id"]) & (iv["saved_at"] <= rows[at]) & (
+        iv["until"].isNull() | (rows[at] < iv["until"]))
+    with_model = rows.join(iv, cond).drop(iv["scheme_id"]).drop("until")
+    ids = small_side(iv.select("model_id"))
+    segs = segments_from_knots(isotonic_knots.join(ids, "model_id"), ["model_id"])
+    return score_on_segments(with_model, segs, ["model_id"], x)
