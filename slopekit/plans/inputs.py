@@ -24,9 +24,14 @@ TEST_FRACTION = 0.1
 WIDTH = 10
 
 
+# Columns the fits and scorers read; the rest is left out before the shuffle
+# that picks each point's current delivery.
+POINT_COLUMNS = ["record_id", "point_id", "scheme_id", "label", "features", "as_of", "updated_at"]
+
+
 def usable_current_points(spark: SparkSession, folder: str) -> DataFrame:
     """Current delivery of every point_id, kept only when usable."""
-    cur = current_points(read_table(spark, folder, "risk_points"))
+    cur = current_points(read_table(spark, folder, "risk_points").select(*POINT_COLUMNS))
     return cur.filter(point_usable(F.col("label"), F.col("features"), WIDTH))
 
 
