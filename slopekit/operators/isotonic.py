@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slopekit.session import small_side
+from slopekit.session import ship_library, small_side
 
 ROWS_PER_CHUNK = 200_000
 MAX_CHUNKS = 4096
@@ -97,6 +97,7 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
     (a job that must score held-out rows needs a curve); otherwise the result
     is simply empty.
     """
+    ship_library(df.sparkSession)
     gcols = list(groups) if groups else [_ALL]
     src = df if groups else df.withColumn(_ALL, F.lit(0))
     sign = 1.0 if increasing else -1.0

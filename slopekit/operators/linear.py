@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slopekit.session import small_side
+from slopekit.session import ship_library, small_side
 
 DEFAULT_ITERATIONS = 30
 DEFAULT_STEP = 0.85
@@ -88,6 +88,7 @@ def _wide_moments(df: DataFrame, features: str, label: str, width: int, groups:
         rows = [list(k) + [c[0], c[1][iu].tolist(), c[2].tolist(), c[3]] for k, c in acc.items()]
         yield pd.DataFrame(rows, columns=gnames + ["n", "sxx", "sxy", "syy"])
 
+    ship_library(df.sparkSession)
     # One row of partial sums per task and group; small, and read three times.
     parts = df.select(*gnames, features, label).mapInPandas(partial, schema).persist()
     # Partials are summed per matrix position, so the reduction is spread over
@@ -180,6 +181,7 @@ def fit_from_moments(mom: DataFrame, width: int, iterations: int = DEFAULT_ITERA
     The rows are independent, so Spark spreads groups over tasks; each task
     iterates on ``width x width`` matrices only.
     """
+    ship_library(mom.sparkSession)
     keep = [f for f in mom.schema.fields if f.name not in ("sxx", "sxy", "syy")]
     schema = T.StructType(keep + FIT_FIELDS)
     names = [f.name for f in keep]

@@ -50,3 +50,39 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 
 def table_count(df: DataFrame) -> int:
     return df.count()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Operators that run pandas functions on executors call this. When the
+    package is installed on the cluster it does no harm; otherwise the
+    package folder is zipped once per application into the session's shared
+    folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import uuid
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(base, "slopekit-lib", f"slopekit-{uuid.uuid4().hex[:12]}.zip")
+    if "://" not in target:
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(pkg):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        sc.addPyFile(target)
+    _SHIPPED.add(app)
