@@ -71,10 +71,19 @@ def ship_library(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg)
+    # Workers already import the package when it is installed, on PYTHONPATH,
+    # or under the working folder they start in; adding an include then only
+    # slows every worker down.
+    visible = {os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p}
+    visible.add(os.path.abspath(os.getcwd()))
+    if "site-packages" in pkg or parent in visible:
+        _SHIPPED.add(app)
+        return
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    pkg = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(base, "slopekit-lib", f"slopekit-{uuid.uuid4().hex[:12]}.zip")
     if "://" not in target:
         os.makedirs(os.path.dirname(target), exist_ok=True)
