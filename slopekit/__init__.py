@@ -16,4 +16,12 @@ Subpackages:
 - ``streaming``: Structured Streaming ingest, upsert and scoring.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers receive this package's functions by value, so executors need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
