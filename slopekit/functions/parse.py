@@ -23,12 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A decimal literal: sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. Tokens are not matched against this pattern
-# one by one: a token is a literal exactly when it uses only the characters
-# of NUM_CHARS and parses as a double (the JVM parser accepts no other string
-# built from those characters), which is far cheaper on long lines.
-NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A token is a decimal literal exactly when it uses only these characters and
+# parses as a double: the JVM parser accepts no other string built from them.
+# Patterns end in \z, because $ also matches before a final line end.
 NUM_CHARS = r"[0-9eE+.\-]"
 
 # Line shapes use only character classes, never a repeated group, so the JVM
@@ -36,17 +33,17 @@ NUM_CHARS = r"[0-9eE+.\-]"
 # numbers.
 _ATOM = r"[^,()\[\]]*"
 _LIST = r"[^()\[\]]*"
-DENSE_RE = rf"^\(({_ATOM}), ?\[({_LIST})\]\)$"
-SPARSE_RE = rf"^\(({_ATOM}), ?\(({_ATOM}), ?\[({_LIST})\], ?\[({_LIST})\]\)\)$"
-LEGACY_RE = r"^([^,()\[\]]*),([^,()\[\]]*)$"
+DENSE_RE = rf"^\(({_ATOM}), ?\[({_LIST})\]\)\z"
+SPARSE_RE = rf"^\(({_ATOM}), ?\(({_ATOM}), ?\[({_LIST})\], ?\[({_LIST})\]\)\)\z"
+LEGACY_RE = r"^([^,()\[\]]*),([^,()\[\]]*)\z"
 # Lists are checked with plain character classes (no repeated groups): a
 # bracket list holds number characters, commas and spaces, and a space may
 # only follow a comma; empty tokens from doubled separators fail to parse.
-_BRACKET_LIST_RE = r"^[0-9eE+.\-, ]*$"
-_LEGACY_LIST_RE = r"^[0-9eE+.\- ]*$"
-_INT_LIST_RE = r"^[0-9, ]*$"
+_BRACKET_LIST_RE = r"^[0-9eE+.\-, ]*\z"
+_LEGACY_LIST_RE = r"^[0-9eE+.\- ]*\z"
+_INT_LIST_RE = r"^[0-9, ]*\z"
 _STRAY_SPACE_RE = r"(^|[^,]) "
-_LABEL_RE = rf"^{NUM_CHARS}+$"
+_LABEL_RE = rf"^{NUM_CHARS}+\z"
 
 INF = float("inf")
 
@@ -96,7 +93,7 @@ def with_parsed_points(lines: DataFrame, value_col: str = "value", width: int =
     all_parsed = F.coalesce(F.forall(nums, lambda x: x.isNotNull()), F.lit(False))
     finite = F.coalesce(F.forall(nums, lambda x: F.abs(x) < F.lit(INF)), F.lit(False)) & (F.abs(label) < F.lit(INF))
     s_problem = (
-        F.when(~F.col("_size_t").rlike(r"^[0-9]+$") | ~F.col("_idx_t").rlike(_INT_LIST_RE)
+        F.when(~F.col("_size_t").rlike(r"^[0-9]+\z") | ~F.col("_idx_t").rlike(_INT_LIST_RE)
                | F.col("_idx_t").rlike(_STRAY_SPACE_RE)
                | ~F.coalesce(F.forall(idx, lambda i: i.isNotNull()), F.lit(False)),
                F.lit("sparse size or index is not an integer"))
@@ -139,9 +136,9 @@ def parse_observation_text(value: Column) -> Column:
     the label, the second the feature; later fields are checked but ignored,
     and the weight is always 1.0.
     """
-    stripped = F.regexp_replace(value, ",+$", "")
+    stripped = F.regexp_replace(value, r",+\z", "")
     fields = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
-    trimmed = F.transform(fields, lambda f: F.regexp_replace(f, r"^\s+|\s+$", ""))
+    trimmed = F.transform(fields, lambda f: F.regexp_replace(f, r"^\s+|\s+\z", ""))
     numeric = F.coalesce(
         F.forall(trimmed, lambda f: f.rlike(_LABEL_RE) & (F.abs(f.try_cast("double")) < F.lit(INF))),
         F.lit(False),

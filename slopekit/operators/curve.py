@@ -8,10 +8,12 @@ on a knot it gets the knot's value, between two knots
 
 and outside the knots the nearest end value.
 
-Finding the segment of each row is an equi-join, not a range join: the span
-of every curve is cut into as many equal-width buckets as it has segments,
-each segment is listed under the buckets it overlaps, and a row looks up the
-bucket of its clamped ``x``. Both sides are keyed by (group, bucket), so the
+Finding the segment of each row is an equi-join, not a range join. Quantiles
+of the knots cut every curve into cells with about equally many segments; each
+cell's span is cut into as many equal-width buckets as it has segments. A
+segment is listed under the buckets it overlaps, and a row looks up the bucket
+of its clamped ``x``. However unevenly the knots lie, a bucket holds at most
+one cell's segments. Both sides are keyed by (group, cell, bucket), so the
 join is a broadcast hash join when the segment table is small and a shuffle
 join (split by adaptive execution if a bucket is hot) when it is not. A row
 meets only the few segments of its own bucket.
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 
 from slopekit.session import small_side
 
+# Cells of a curve; a power of two.
+CELLS = 256
+
 
 def _bucket(v: Column) -> Column:
     raw = F.floor((v - F.col("_b0")) / F.col("_width"))
@@ -34,40 +39,53 @@ def _bucket(v: Column) -> Column:
     ).cast("long")
 
 
+def _cell(v: Column) -> Column:
+    """How many of the curve's cuts lie at or below ``v``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(CELLS.bit_length() - 1))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) <= v, at + step).otherwise(at))
+
+
 def score_on_segments(rows: DataFrame, segments: DataFrame, groups: Sequence[str], x: str | Column,
                       out: str = "prediction") -> DataFrame:
     """Add ``out`` to every row whose group has a curve (inner join)."""
     g = list(groups)
     xcol = F.col(x) if isinstance(x, str) else x
-    summary = segments.groupBy(*g).agg(
-        F.min("lo").alias("_b0"),
-        F.max("hi").alias("_b1"),
-        F.greatest(F.count(F.when(F.col("lo") < F.col("hi"), 1)), F.lit(1)).alias("_nseg"),
-    ).withColumn("_width", (F.col("_b1") - F.col("_b0")) / F.col("_nseg"))
-    summary = small_side(summary)
-
-    seg = (
-        segments.join(summary, g)
-        .filter((F.col("lo") < F.col("hi")) | (F.col("_b0") == F.col("_b1")))
+    shares = [i / CELLS for i in range(1, CELLS)]
+    curves = small_side(segments.groupBy(*g).agg(
+        F.min("lo").alias("_c0"), F.max("hi").alias("_c1"), F.percentile_approx("lo", shares, 4 * CELLS).alias("_cuts")))
+
+    listed = (
+        segments.join(curves, g)
+        .filter((F.col("lo") < F.col("hi")) | (F.col("_c0") == F.col("_c1")))
+        .withColumn("_cell", F.explode(F.sequence(_cell(F.col("lo")), _cell(F.col("hi")))))
+        .select(*g, "_cell", "lo", "hi", "p_lo", "p_hi")
+    )
+    cells = small_side(listed.groupBy(*g, "_cell").agg(
+        F.min("lo").alias("_b0"), F.max("hi").alias("_b1"), F.count(F.lit(1)).alias("_nseg"),
+    ).withColumn("_width", (F.col("_b1") - F.col("_b0")) / F.col("_nseg")))
+    seg = small_side(
+        listed.join(cells, [*g, "_cell"])
         .withColumn("_bk", F.explode(F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi")))))
-        .select(*g, "_bk", "lo", "hi", "p_lo", "p_hi")
+        .select(*g, "_cell", "_bk", "lo", "hi", "p_lo", "p_hi")
     )
-    seg = small_side(seg)
 
     placed = (
-        rows.join(summary, g)
-        .withColumn("_xc", F.least(F.greatest(xcol, F.col("_b0")), F.col("_b1")))
+        rows.join(curves, g)
+        .withColumn("_xc", F.least(F.greatest(xcol, F.col("_c0")), F.col("_c1")))
+        .withColumn("_cell", _cell(F.col("_xc")))
+        .drop("_cuts")
+        .join(cells, [*g, "_cell"])
         .withColumn("_bk", _bucket(F.col("_xc")))
     )
-    hit = (F.col("_xc") >= F.col("lo")) & ((F.col("_xc") < F.col("hi")) | (F.col("hi") == F.col("_b1")))
+    hit = (F.col("_xc") >= F.col("lo")) & ((F.col("_xc") < F.col("hi")) | (F.col("hi") == F.col("_c1")))
     pred = (
         F.when(F.col("_xc") == F.col("lo"), F.col("p_lo"))
         .when(F.col("_xc") == F.col("hi"), F.col("p_hi"))
         .otherwise(F.col("p_lo") + (F.col("p_hi") - F.col("p_lo")) * (F.col("_xc") - F.col("lo"))
                    / (F.col("hi") - F.col("lo")))
     )
-    drop = ["_b0", "_b1", "_nseg", "_width", "_xc", "_bk", "lo", "hi", "p_lo", "p_hi"]
-    return placed.join(seg, [*g, "_bk"]).filter(hit).withColumn(out, pred).drop(*drop)
+    drop = ["_c0", "_c1", "_cell", "_b0", "_b1", "_nseg", "_width", "_xc", "_bk", "lo", "hi", "p_lo", "p_hi"]
+    return placed.join(seg, [*g, "_cell", "_bk"]).filter(hit).withColumn(out, pred).drop(*drop)
 
 
 def segments_from_knots(knots: DataFrame, groups: Sequence[str], boundary: str = "boundary",

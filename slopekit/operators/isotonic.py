@@ -40,10 +40,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slopekit.session import ship_library, small_side
+from slopekit.session import small_side
 
 ROWS_PER_CHUNK = 200_000
-MAX_CHUNKS = 4096
+# Means closer than this share of their size differ by rounding only.
+ROUNDING = 1e-12
 _ALL = "_group"
 
 
@@ -51,7 +52,7 @@ def pav_blocks(w: np.ndarray, wy: np.ndarray):
     """PAV over elements in feature order.
 
     Returns ``(block_of_element, block_weight, block_wsum)``; block means
-    ``wsum / weight`` strictly increase.
+    ``wsum / weight`` increase by more than rounding.
     """
     bw: list[float] = []
     bs: list[float] = []
@@ -60,7 +61,7 @@ def pav_blocks(w: np.ndarray, wy: np.ndarray):
         cw = float(w[i])
         cs = float(wy[i])
         st = i
-        while bw and bs[-1] * cw >= cs * bw[-1]:
+        while bw and bs[-1] * cw >= cs * bw[-1] - ROUNDING * abs(cs * bw[-1]):
             cw += bw.pop()
             cs += bs.pop()
             st = starts.pop()
@@ -74,7 +75,7 @@ def pav_blocks(w: np.ndarray, wy: np.ndarray):
 
 def _chunk_column(stats: DataFrame, feature: str, n: int, rows_per_chunk: int) -> tuple[DataFrame, bool]:
     """Add ``_chunk``; the flag says whether there is more than one chunk."""
-    chunks = min(MAX_CHUNKS, max(1, math.ceil(n / rows_per_chunk)))
+    chunks = max(1, math.ceil(n / rows_per_chunk))
     if chunks == 1:
         return stats.withColumn("_chunk", F.lit(0).cast("int")), False
     probs = [i / chunks for i in range(1, chunks)]
@@ -97,7 +98,6 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
     (a job that must score held-out rows needs a curve); otherwise the result
     is simply empty.
     """
-    ship_library(df.sparkSession)
     gcols = list(groups) if groups else [_ALL]
     src = df if groups else df.withColumn(_ALL, F.lit(0))
     sign = 1.0 if increasing else -1.0

@@ -25,11 +25,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slopekit.session import ship_library, small_side
+from slopekit.session import small_side
 
 DEFAULT_ITERATIONS = 30
 DEFAULT_STEP = 0.85
@@ -88,7 +89,6 @@ def _wide_moments(df: DataFrame, features: str, label: str, width: int, groups:
         rows = [list(k) + [c[0], c[1][iu].tolist(), c[2].tolist(), c[3]] for k, c in acc.items()]
         yield pd.DataFrame(rows, columns=gnames + ["n", "sxx", "sxy", "syy"])
 
-    ship_library(df.sparkSession)
     # One row of partial sums per task and group; small, and read three times.
     parts = df.select(*gnames, features, label).mapInPandas(partial, schema).persist()
     # Partials are summed per matrix position, so the reduction is spread over
@@ -181,28 +181,29 @@ def fit_from_moments(mom: DataFrame, width: int, iterations: int = DEFAULT_ITERA
     The rows are independent, so Spark spreads groups over tasks; each task
     iterates on ``width x width`` matrices only.
     """
-    ship_library(mom.sparkSession)
     keep = [f for f in mom.schema.fields if f.name not in ("sxx", "sxy", "syy")]
     schema = T.StructType(keep + FIT_FIELDS)
     names = [f.name for f in keep]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    number, numbers = pa.float64(), pa.list_(pa.float64())
+    kinds = [numbers, pa.int32(), number, number, numbers, numbers]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow keeps NaN apart from null, so a diverged fit arrives as computed.
+        for batch in batches:
             out = []
-            for rec in pdf.to_dict("records"):
+            for rec in batch.to_pylist():
                 if not rec["n"]:
                     # A global aggregate over no rows: there is nothing to fit.
-                    out.append([rec[k] for k in names] + [None, 0, None, None, None, None])
+                    out.append((None, 0, None, None, None, None))
                     continue
                 s = rec[step] if isinstance(step, str) else step
                 w, t, hist = descend(rec["sxx"], rec["sxy"], rec["syy"], rec["n"], width, iterations, s)
-                out.append([rec[k] for k in names] + [
-                    w.tolist(), int(t), hist[0][1], hist[-1][1],
-                    [h[1] for h in hist], [h[2] for h in hist],
-                ])
-            yield pd.DataFrame(out, columns=names + [f.name for f in FIT_FIELDS])
+                out.append((w.tolist(), int(t), hist[0][1], hist[-1][1], [h[1] for h in hist], [h[2] for h in hist]))
+            fits = [pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), *fits], names=schema.fieldNames())
 
-    return mom.mapInPandas(run, schema)
+    return mom.mapInArrow(run, schema)
 
 
 def fit_with_progress(df: DataFrame, state_path: str, features: str = "features", label: str = "label",

@@ -25,7 +25,7 @@ from slopekit.operators.linear import (
     score_by_group,
 )
 from slopekit.plans.inputs import SEED, WIDTH, run_folder, split_points, usable_current_points
-from slopekit.session import ship_library, small_side
+from slopekit.session import small_side
 from slopekit.sources.models import refuse_existing, save_linear_model
 from slopekit.sources.tables import read_current_version, read_table, write_next_version
 
@@ -127,7 +127,7 @@ def linear_gd_divergence_check(spark: SparkSession, folder: str) -> DataFrame:
     fin = F.col("final_loss")
     out = fit.select(
         "scheme_id", "n", "initial_loss", "final_loss", "iterations",
-        (~(F.abs(fin) < F.lit(float("inf"))) | (fin > F.col("initial_loss"))).alias("diverged"),
+        (~F.coalesce(F.abs(fin) < F.lit(float("inf")), F.lit(False)) | (fin > F.col("initial_loss"))).alias("diverged"),
     ).persist()
     for r in out.filter("diverged").select("scheme_id", "final_loss").collect():
         log.warning("gradient descent diverged for scheme %s (final loss %s)", r["scheme_id"], r["final_loss"])
@@ -219,7 +219,6 @@ def kfold_cross_validation(spark: SparkSession, folder: str, folds: int = 10) ->
             out.append((int(rec.fold), w.tolist()))
         return pd.DataFrame(out, columns=["fold", "weights"])
 
-    ship_library(spark)
     models = per_fold.groupBy("_all").applyInPandas(train_all, schema)
     scored = score_by_group(pts, small_side(models), ["fold"])
     return mse(scored, groups=["fold"]).select("fold", F.col("n").alias("n_test"), "mse")

@@ -89,12 +89,15 @@ def direction_selection_by_scheme(spark: SparkSession, folder: str) -> DataFrame
     j = stats.join(up, ["scheme_id", "feature"]).join(down, ["scheme_id", "feature"])
 
     def sse(f):
-        return F.sum(F.col("swyy") - 2 * f * F.col("swy") + f * f * F.col("sw"))
+        # Spread of the labels around their mean at this feature, plus the mean's distance from the curve.
+        mean = F.col("swy") / F.col("sw")
+        within = F.greatest(F.col("swyy") - F.col("swy") * mean, F.lit(0.0))
+        return F.sum(within + F.col("sw") * (mean - f) * (mean - f))
 
     per = j.groupBy("scheme_id").agg(sse(F.col("f_up")).alias("sse_isotonic"),
-                                     sse(F.col("f_down")).alias("sse_antitonic"))
+                                     sse(F.col("f_down")).alias("sse_antitonic"), F.sum("swyy").alias("_total"))
     a, b = F.col("sse_isotonic"), F.col("sse_antitonic")
-    tie = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+    tie = F.abs(a - b) <= F.lit(1e-12) * F.col("_total")
     return per.select("scheme_id", "sse_isotonic", "sse_antitonic",
                       F.when((a <= b) | tie, F.lit("isotonic")).otherwise(F.lit("antitonic")).alias("chosen"))
 

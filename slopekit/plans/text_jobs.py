@@ -12,6 +12,9 @@ are produced.
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +22,17 @@ from pyspark.sql import functions as F
 from slopekit.functions.parse import rejected_rows, valid_rows, with_parsed_observations, with_parsed_points
 from slopekit.functions.split import hash_bucket, is_test
 from slopekit.operators.isotonic import knots
-from slopekit.operators.linear import DEFAULT_ITERATIONS, DEFAULT_STEP, dot, fit_weights, mse
+from slopekit.operators.linear import DEFAULT_ITERATIONS, DEFAULT_STEP, dot, fit_from_moments, fit_weights, moments, mse
 from slopekit.plans.inputs import SEED, TEST_FRACTION, WIDTH, parsed_observation_lines, parsed_point_lines, \
     run_folder, split_lines
 from slopekit.plans.monotone_queries import fit_and_score
 from slopekit.sources.models import (
-    is_complete_model, isotonic_metadata, linear_metadata, linear_models_frame, load_linear_model, path_exists,
+    _publish, _staging, is_complete_model, isotonic_metadata, linear_metadata, linear_models_frame, load_linear_model, move_aside, path_exists,
     refuse_existing, report_line, save_isotonic_model, save_linear_model, save_models, write_text_report,
 )
 from slopekit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
 LINE_COLS = ["file_path", "line_no", "landed_at"]
 
 
@@ -51,9 +55,13 @@ def rejected_observation_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_quarantine(df: DataFrame, path: str) -> DataFrame:
-    refuse_existing(df.sparkSession, path)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write rejected lines to a new folder that appears only when complete."""
+    spark = df.sparkSession
+    refuse_existing(spark, path)
+    stage = _staging(path)
+    df.write.parquet(stage)
+    _publish(spark, stage, path)
+    return spark.read.parquet(path)
 
 
 def reject_invalid_point_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,15 +127,8 @@ def _check_outputs(spark: SparkSession, paths: list[str | None], resume: bool, m
             continue
         if not resume:
             refuse_existing(spark, p)
-    # Our own writes rename only complete folders into place, so an incomplete
-    # model folder at the target was left by another writer: refuse it rather
-    # than resume on top of it.
     if resume and model_path and path_exists(spark, model_path) and not is_complete_model(spark, model_path):
-        raise IncompleteModelError(f"incomplete model folder at {model_path}; remove it or choose another path")
-
-
-class IncompleteModelError(RuntimeError):
-    """A model folder exists at the target but is not complete."""
+        move_aside(spark, model_path)
 
 
 def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str, report_path: str | None = None,
@@ -244,6 +245,99 @@ def linear_job_unseeded_split(spark: SparkSession, folder: str) -> DataFrame:
     return mse(scored)
 
 
+def isotonic_job_unseeded_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The monotone text job with an unseeded random 1:9 split.
+
+    Saves the curve, logs its held-out error, and returns every valid line
+    with its part and, for test lines, its prediction. The random part is
+    written out first, so fit and scores see the same one.
+    """
+    run = run_folder(spark, "unseeded-isotonic")
+    refuse_existing(spark, f"{run}/model")
+    lines = valid_rows(parsed_observation_lines(spark, folder)).select(*LINE_COLS, "label", "feature", "weight")
+    lines.withColumn("is_test", F.rand() < TEST_FRACTION).write.parquet(f"{run}/split")
+    rows = spark.read.parquet(f"{run}/split")
+    train = rows.filter(~F.col("is_test"))
+    fit, scored = fit_and_score(train, rows.filter("is_test"), True)
+    save_isotonic_model(spark, f"{run}/model", knots(fit), True)
+    log.info("held-out error: %s", mse(scored).first())
+    out = [*LINE_COLS, "label", "feature", "is_test", "prediction"]
+    return scored.select(*out).unionByName(train.withColumn("prediction", F.lit(None).cast("double")).select(*out))
+
+
+# ------------------------------------------------------- from a folder
+
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, value`` of every line under a folder; large files are split over tasks."""
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return text.select(F.col("_metadata.file_path").alias("file_path"), "value")
+
+
+def _split_by_text(lines: DataFrame) -> DataFrame:
+    """Mark a tenth of the lines as test lines by a seeded hash of their text alone."""
+    return lines.withColumn("is_test", is_test(hash_bucket("value", seed=SEED), TEST_FRACTION))
+
+
+def linear_job_from_text_folder(spark: SparkSession, input_path: str, model_path: str, report_path: str | None = None,
+                                quarantine_path: str | None = None, iterations: int = DEFAULT_ITERATIONS,
+                                step: float = DEFAULT_STEP) -> DataFrame:
+    """Train on a folder of labeled-point text and save the model.
+
+    Returns one row: how many lines were invalid, trained on and held out, the
+    saved weights, the held-out error, and whether the training loss ended
+    above its start. Weights that are not finite are an error.
+    """
+    _check_outputs(spark, [model_path, report_path, quarantine_path], False)
+    parsed = with_parsed_points(read_text_folder(spark, input_path), width=WIDTH).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            write_quarantine(rejected_rows(parsed).select("file_path", "value", "reason"), quarantine_path)
+        valid = _split_by_text(valid_rows(parsed))
+        fit = fit_from_moments(moments(valid.filter(~F.col("is_test")), width=WIDTH), WIDTH, iterations, step).first()
+        if not fit["n"]:
+            raise ValueError("cannot fit a linear model on an empty training set")
+        if not all(map(math.isfinite, fit["weights"])):
+            raise ArithmeticError("gradient descent ended in weights that are not finite; scale the features or lower the step")
+        diverged = fit["final_loss"] > fit["initial_loss"]
+        if diverged:
+            log.warning("gradient descent diverged: loss %s after %s", fit["final_loss"], fit["initial_loss"])
+        scored = valid.filter("is_test").withColumn("prediction", dot(fit["weights"], F.col("features"), WIDTH))
+        if report_path:
+            write_text_report(spark, scored, report_path, report_line())
+        save_linear_model(spark, model_path, fit["weights"], 0.0)
+        weights = list(load_linear_model(spark, model_path).first()["weights"])
+        error, invalid = mse(scored).first(), rejected_rows(parsed).count()
+    finally:
+        parsed.unpersist()
+    return spark.createDataFrame(
+        [(invalid, fit["n"], error["n"], weights, error["mse"], diverged)],
+        "n_invalid bigint, n_train bigint, n_test bigint, weights array<double>, mse double, diverged boolean")
+
+
+def isotonic_job_from_text_folder(spark: SparkSession, input_path: str, model_path: str, isotonic: bool = True,
+                                  quarantine_path: str | None = None) -> DataFrame:
+    """Fit a monotone curve on a folder of label,feature text and save it.
+
+    Returns one row: how many lines were invalid, trained on and held out, and
+    the held-out error.
+    """
+    _check_outputs(spark, [model_path, quarantine_path], False)
+    parsed = with_parsed_observations(read_text_folder(spark, input_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            write_quarantine(rejected_rows(parsed).select("file_path", "value", "reason"), quarantine_path)
+        valid = _split_by_text(valid_rows(parsed))
+        train = valid.filter(~F.col("is_test"))
+        fit, scored = fit_and_score(train, valid.filter("is_test"), isotonic)
+        save_isotonic_model(spark, model_path, knots(fit), isotonic)
+        error = mse(scored).first()
+        counts = rejected_rows(parsed).count(), train.count()
+    finally:
+        parsed.unpersist()
+    return spark.createDataFrame(
+        [(*counts, error["n"], error["mse"])], "n_invalid bigint, n_train bigint, n_test bigint, mse double")
+
+
 # --------------------------------------------------------- per folder
 
 def scheme_code_of(path_col: F.Column) -> F.Column:
@@ -252,6 +346,12 @@ def scheme_code_of(path_col: F.Column) -> F.Column:
     return F.when(path_col.rlike(r"(?:^|/)scheme=[^/]*/"), code)
 
 
+def _refuse_scheme_models(lines: DataFrame, models_root: str) -> None:
+    """Fail before any training when a scheme's model folder is already taken."""
+    for row in lines.select("scheme_code").distinct().where("scheme_code IS NOT NULL").collect():
+        refuse_existing(lines.sparkSession, f"{models_root}/{row['scheme_code']}")
+
+
 def linear_job_by_scheme_folder(spark: SparkSession, folder: str, models_root: str | None = None) -> DataFrame:
     """The linear text job once per scheme folder; one model per scheme.
 
@@ -263,6 +363,7 @@ def linear_job_by_scheme_folder(spark: SparkSession, folder: str, models_root: s
 
     models_root = models_root or f"{run_folder(spark, 'linear-by-scheme')}/models"
     lines = read_table(spark, folder, "point_lines").withColumn("scheme_code", scheme_code_of(F.col("file_path")))
+    _refuse_scheme_models(lines, models_root)
     valid = split_lines(valid_rows(with_parsed_points(lines.filter(F.col("scheme_code").isNotNull()), width=WIDTH))
                         ).persist(StorageLevel.MEMORY_AND_DISK)
     fits = fit_by_group(valid.filter(~F.col("is_test")), ["scheme_code"], width=WIDTH).select(
@@ -284,6 +385,7 @@ def isotonic_job_by_scheme_folder(spark: SparkSession, folder: str, models_root:
     models_root = models_root or f"{run_folder(spark, 'isotonic-by-scheme')}/models"
     lines = read_table(spark, folder, "observation_lines").withColumn(
         "scheme_code", scheme_code_of(F.col("file_path")))
+    _refuse_scheme_models(lines, models_root)
     valid = split_lines(valid_rows(with_parsed_observations(lines.filter(F.col("scheme_code").isNotNull())))
                         ).persist(StorageLevel.MEMORY_AND_DISK)
     train = valid.filter(~F.col("is_test"))

@@ -1,4 +1,4 @@
-"""Session-level helpers: size-checked broadcast, materialisation, checkpoints."""
+"""Session-level helpers: size-checked broadcast and the shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side that may be shipped to every task, as the length of its rows in text form.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -23,75 +23,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later stages neither recompute nor re-plan it.
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when its size is proven small.
 
-    Uses a reliable checkpoint in the cluster's checkpoint folder when one is
-    configured; otherwise falls back to a persisted copy (memory, then disk).
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when its row count is proven small.
-
-    The side is persisted and counted; beyond ``max_rows`` it is returned
+    The side is persisted and measured; beyond ``max_bytes`` it is returned
     unmarked so the planner falls back to a shuffle join.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
+    size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("n")).first()["n"] or 0
+    if size <= max_bytes:
         return F.broadcast(kept)
     return kept
-
-
-def table_count(df: DataFrame) -> int:
-    return df.count()
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of the session.
-
-    Operators that run pandas functions on executors call this. When the
-    package is installed on the cluster it does no harm; otherwise the
-    package folder is zipped once per application into the session's shared
-    folder and added with ``addPyFile``, as ``--py-files`` would.
-    """
-    import os
-    import uuid
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(pkg)
-    # Workers already import the package when it is installed, on PYTHONPATH,
-    # or under the working folder they start in; adding an include then only
-    # slows every worker down.
-    visible = {os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p}
-    visible.add(os.path.abspath(os.getcwd()))
-    if "site-packages" in pkg or parent in visible:
-        _SHIPPED.add(app)
-        return
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    target = os.path.join(base, "slopekit-lib", f"slopekit-{uuid.uuid4().hex[:12]}.zip")
-    if "://" not in target:
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for root, _, files in os.walk(pkg):
-                for f in files:
-                    if f.endswith(".py") or f.endswith(".sql"):
-                        full = os.path.join(root, f)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-        sc.addPyFile(target)
-    _SHIPPED.add(app)

@@ -43,16 +43,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _has_part_file(spark: SparkSession, folder: str) -> bool:
+def _is_written(spark: SparkSession, folder: str) -> bool:
+    """True when a folder holds part files and the mark of a finished write."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return False
-    return any(st.getPath().getName().startswith("part-") for st in fs.listStatus(p))
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return "_SUCCESS" in names and any(n.startswith("part-") for n in names)
 
 
 def is_complete_model(spark: SparkSession, path: str) -> bool:
-    """True when both halves of a model folder hold written part files."""
-    return _has_part_file(spark, f"{path}/metadata") and _has_part_file(spark, f"{path}/data")
+    """True when both halves of a model folder are completely written."""
+    return _is_written(spark, f"{path}/metadata") and _is_written(spark, f"{path}/data")
+
+
+def move_aside(spark: SparkSession, path: str) -> str:
+    """Rename an incomplete folder so that a complete one can take its place."""
+    aside = _staging(path).replace("/_staging-", "/_incomplete-")
+    _publish(spark, path, aside)
+    return aside
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:
@@ -62,7 +71,9 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 
 
 def _staging(path: str) -> str:
-    return f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    # Readers of the surrounding folder skip names that start with "_".
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staging-{uuid.uuid4().hex}-{name.replace('=', '-')}"
 
 
 def _publish(spark: SparkSession, staging: str, path: str) -> None:
@@ -152,6 +163,8 @@ def save_models(spark: SparkSession, models: DataFrame, root: str, path_col: str
             fs.rename(data, path(f"{one}/data"))
         else:
             fs.mkdirs(path(f"{one}/data"))
+        for half in ("metadata", "data"):  # a partitioned write marks only its root as finished
+            fs.create(path(f"{one}/{half}/_SUCCESS")).close()
         fs.mkdirs(path(p).getParent())
         if not fs.rename(path(one), path(p)):
             raise PathExistsError(f"could not move a model into place: {p}")
