@@ -117,26 +117,30 @@ def fit_languages(
     rate = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, share / n))])
     chosen = rows.where(F.pmod("h", F.lit(1_000_003)) < F.element_at(rate, F.col("lang")) * 1_000_003)
     taught = chosen.mapInArrow(_presence, "lang string, grams binary").toArrow()
-    names = np.array(taught["lang"].to_pylist(), dtype=object)
-    if not len(names):
+    # Whatever order the tasks end in, the rows are learned in the same one.
+    seen = sorted(zip(taught["lang"].to_pylist(), taught["grams"].to_pylist(), strict=True))
+    if not seen:
         return LanguageModel([], np.zeros((SPACE, 0), np.float32))
-    bits = np.unpackbits(np.frombuffer(b"".join(taught["grams"].to_pylist()), np.uint8).reshape(len(names), -1), axis=1)
-    order = np.lexsort([*bits[:, :64].T, bits.sum(axis=1), names.astype(str)])  # whatever order the tasks end in
-    names, points = names[order], bits[order].astype(np.float32)
-    points /= np.sqrt(points.sum(axis=1, keepdims=True))
+    names = np.array([name for name, _ in seen], dtype=object)
     languages = sorted(set(names))
-    marks = points[np.linspace(0, len(points) - 1, min(landmarks, len(points))).astype(int)]
+
+    def points(rows: np.ndarray) -> np.ndarray:
+        bits = np.array([np.unpackbits(np.frombuffer(seen[i][1], np.uint8)) for i in rows.tolist()], np.float32)
+        return bits / np.sqrt(bits.sum(axis=1, keepdims=True))
+
+    marks = points(np.linspace(0, len(seen) - 1, min(landmarks, len(seen))).astype(int))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     spread = vectors[:, kept] / np.sqrt(values[kept])
-    features = (points @ marks.T).astype(np.float64) @ spread
+    blocks = np.array_split(np.arange(len(seen)), -(-len(seen) // _ROWS))  # only a block of rows is unpacked at once
+    features = np.concatenate([points(rows) @ marks.T for rows in blocks]).astype(np.float64) @ spread
     targets = (names[:, None] == np.array(languages, dtype=object)[None, :]).astype(np.float64)
     weigh = len(names) / (targets.sum(axis=0) * len(languages))
     row_weight = targets @ weigh  # languages with few rows count as much as the others
     gram = (features * row_weight[:, None]).T @ features + ridge * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, (features * row_weight[:, None]).T @ targets)
     # All after the presence bits is linear, so landmarks and regressions fold into one matrix.
-    return LanguageModel(languages, (marks.T.astype(np.float64) @ spread @ solved).astype(np.float32))
+    return LanguageModel(languages, marks.T @ (spread @ solved).astype(np.float32))
 
 
 def language_scorer(model: LanguageModel) -> Callable:
