@@ -34,13 +34,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slopekit.session import small_side
+from slopekit.session import settled, small_side
 
 ROWS_PER_CHUNK = 200_000
 # Means closer than this share of their size differ by rounding only.
@@ -107,7 +106,7 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
         .agg(F.sum(w).alias("tw"), F.sum(w * F.col(label) * F.lit(sign)).alias("twy"))
         .filter(F.col("tw") > 0)
     )
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = settled(stats)
     n = stats.count()
     if require_rows and n == 0:
         raise ValueError("cannot fit a monotone curve on an empty training set")
@@ -147,7 +146,7 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
         .applyInPandas(local_pav, local_schema)
         # One row per distinct feature: small next to the input, and read
         # several times below (segments, summaries, joins).
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(settled)
     )
     if not several:
         # One chunk per group: the local pools are already the final ones.
@@ -207,8 +206,8 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
         .groupBy(*gcols, "_run")
         .applyInPandas(merge_run, merge_schema)
     )
-    settled = keyed.filter("_settled").select(*gcols, "_chunk", "_blk", F.col("_mean").alias("_value"))
-    values = merged.unionByName(settled)
+    final = keyed.filter("_settled").select(*gcols, "_chunk", "_blk", F.col("_mean").alias("_value"))
+    values = merged.unionByName(final)
 
     fitted = (
         local.join(values, [*gcols, "_chunk", "_blk"])

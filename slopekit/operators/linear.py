@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slopekit.session import small_side
+from slopekit.session import settled, small_side
 
 DEFAULT_ITERATIONS = 30
 DEFAULT_STEP = 0.85
@@ -90,7 +90,7 @@ def _wide_moments(df: DataFrame, features: str, label: str, width: int, groups:
         yield pd.DataFrame(rows, columns=gnames + ["n", "sxx", "sxy", "syy"])
 
     # One row of partial sums per task and group; small, and read three times.
-    parts = df.select(*gnames, features, label).mapInPandas(partial, schema).persist()
+    parts = settled(df.select(*gnames, features, label).mapInPandas(partial, schema))
     # Partials are summed per matrix position, so the reduction is spread over
     # width^2 keys instead of landing in one task; each group is reassembled
     # from one row per position.

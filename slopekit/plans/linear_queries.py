@@ -12,7 +12,6 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from slopekit.operators.linear import (
     score_by_group,
 )
 from slopekit.plans.inputs import SEED, WIDTH, run_folder, split_points, usable_current_points
-from slopekit.session import small_side
+from slopekit.session import settled, small_side
 from slopekit.sources.models import refuse_existing, save_linear_model
 from slopekit.sources.tables import read_current_version, read_table, write_next_version
 
@@ -128,7 +127,7 @@ def linear_gd_divergence_check(spark: SparkSession, folder: str) -> DataFrame:
     out = fit.select(
         "scheme_id", "n", "initial_loss", "final_loss", "iterations",
         (~F.coalesce(F.abs(fin) < F.lit(float("inf")), F.lit(False)) | (fin > F.col("initial_loss"))).alias("diverged"),
-    ).persist()
+    ).transform(settled)
     for r in out.filter("diverged").select("scheme_id", "final_loss").collect():
         log.warning("gradient descent diverged for scheme %s (final loss %s)", r["scheme_id"], r["final_loss"])
     return out
@@ -246,7 +245,7 @@ def linear_regression_table_job(spark: SparkSession, folder: str, model_path: st
     from slopekit.operators.current import current_points
 
     # Read by the quarantine, the fit and the error: computed once.
-    cur = current_points(read_table(spark, folder, "risk_points")).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = settled(current_points(read_table(spark, folder, "risk_points")))
     quarantine(unusable_points(cur), quarantine_path)
     weights, scored = linear_table_fit_and_score(cur.filter(point_usable(F.col("label"), F.col("features"), WIDTH)))
     save_linear_model(spark, model_path, weights, 0.0)
@@ -306,14 +305,16 @@ def scheme_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ publishing
 
 def publish_scheme_models(spark: SparkSession, folder: str, models_root: str | None = None,
-                          catalog_path: str | None = None) -> DataFrame:
+                          catalog_path: str | None = None, run_id: str | None = None) -> DataFrame:
     """Fit a model per scheme on all its points, save each, merge the catalog.
 
-    Model folders are named by scheme code and fit fingerprint, so a rerun
-    after a stop finds the folders already saved and neither overwrites them
-    nor adds a second catalog row (the catalog merge is keyed by model_path).
+    Model folders are named by scheme code and ``run_id``. A job that was
+    stopped is run again with the same ``run_id``: models already saved are
+    neither overwritten nor listed twice. The catalog at ``catalog_path`` is a
+    versioned table with the columns of ``model_catalog``.
     """
     import json
+    import uuid
 
     from slopekit.sources.models import (
         is_complete_model, linear_metadata, linear_models_frame, path_exists, save_models,
@@ -322,30 +323,28 @@ def publish_scheme_models(spark: SparkSession, folder: str, models_root: str | N
     run = run_folder(spark, "publish")
     models_root = models_root or f"{run}/models"
     catalog_path = catalog_path or f"{run}/catalog"
+    run_id = run_id or uuid.uuid4().hex[:12]
     fits = fit_by_group(usable_current_points(spark, folder), ["scheme_id"], width=WIDTH)
     schemes = read_table(spark, folder, "schemes").select("scheme_id", "scheme_code")
-    fingerprint = F.substring(F.sha2(F.to_json(F.struct("weights", "n")), 256), 1, 12)
-    table = (fits.join(small_side(schemes), "scheme_id")
-             .select("scheme_id", "scheme_code", "n", "weights",
-                     F.concat(F.lit(f"{models_root}/"), F.col("scheme_code"), F.lit("/linear/"), fingerprint)
-                     .alias("model_path"))
-             .persist())
     meta = json.dumps(linear_metadata(WIDTH), separators=(",", ":"))
-    new_rows, missing = [], []
-    for r in table.select("scheme_id", "model_path", "weights").collect():
-        path = r["model_path"]
-        if not path_exists(spark, path):
-            missing.append(path)
-        elif not is_complete_model(spark, path):
-            raise RuntimeError(f"incomplete model folder left by another writer: {path}")
-        new_rows.append((r["scheme_id"], "linear", path, meta, list(r["weights"]), 0.0))
+    path = F.concat(F.lit(f"{models_root}/"), F.col("scheme_code"), F.lit(f"/linear/{run_id}"))
+    table = settled(fits.join(small_side(schemes), "scheme_id").select(
+        "scheme_id", "scheme_code", "n", "weights", F.lit(0.0).alias("intercept"), F.lit(meta).alias("metadata"),
+        path.alias("model_path")))
+    missing = []
+    for r in table.select("model_path").collect():
+        if not path_exists(spark, r["model_path"]):
+            missing.append(r["model_path"])
+        elif not is_complete_model(spark, r["model_path"]):
+            raise RuntimeError(f"incomplete model folder left by another writer: {r['model_path']}")
     if missing:
-        todo = table.filter(F.col("model_path").isin(missing)).withColumn("intercept", F.lit(0.0))
-        save_models(spark, linear_models_frame(todo), models_root, "model_path", ["weights", "intercept"],
-                    {p: linear_metadata(WIDTH) for p in missing})
-    entries = spark.createDataFrame(
-        new_rows, "scheme_id bigint, kind string, model_path string, metadata string, weights array<double>, "
-                  "intercept double").withColumn("saved_at", F.current_timestamp())
-    merge_into_table(spark, entries, catalog_path, "model_path", ["model_path"])
-    return table.select("scheme_id", "scheme_code", "n", "weights", F.lit(0.0).alias("intercept"),
-                        F.lit(meta).alias("metadata"))
+        save_models(spark, linear_models_frame(table.filter(F.col("model_path").isin(missing))), models_root, "model_path",
+                    ["weights", "intercept"], {p: linear_metadata(WIDTH) for p in missing})
+    entries = table.select(
+        F.xxhash64("model_path").alias("model_id"), "scheme_id", F.lit("linear").alias("kind"), "model_path", "metadata",
+        "weights", "intercept", F.current_timestamp().alias("saved_at"))
+    listed = read_current_version(spark, catalog_path)
+    if listed is not None:
+        entries = entries.join(listed.select("model_path"), "model_path", "left_anti").select(*entries.columns)
+    merge_into_table(spark, entries, catalog_path, "model_path", ["saved_at"])
+    return table.drop("model_path")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from slopekit.operators.linear import dot, fit_weights, mse
 from slopekit.plans.inputs import SEED, WIDTH, run_folder, split_points, usable_current_observations, \
     usable_current_points
 from slopekit.plans.linear_queries import quarantine
+from slopekit.session import settled
 from slopekit.sources.models import refuse_existing, save_isotonic_model
 from slopekit.sources.tables import read_table
 
@@ -146,7 +146,7 @@ def isotonic_regression_table_job(spark: SparkSession, folder: str, model_path:
     quarantine_path = quarantine_path or f"{run}/quarantine"
     refuse_existing(spark, model_path)
     # Read by the quarantine, the fit and the error: computed once.
-    cur = current_observations(read_table(spark, folder, "risk_observations")).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = settled(current_observations(read_table(spark, folder, "risk_observations")))
     quarantine(unusable_observations(cur), quarantine_path)
     ok = cur.filter(observation_usable(F.col("label"), F.col("feature"), F.col("weight"))).withColumn(
         "is_test", is_test(hash_bucket("obs_id", seed=SEED)))

@@ -26,6 +26,7 @@ from slopekit.operators.linear import DEFAULT_ITERATIONS, DEFAULT_STEP, dot, fit
 from slopekit.plans.inputs import SEED, TEST_FRACTION, WIDTH, parsed_observation_lines, parsed_point_lines, \
     run_folder, split_lines
 from slopekit.plans.monotone_queries import fit_and_score
+from slopekit.session import settled, small_side
 from slopekit.sources.models import (
     _publish, _staging, is_complete_model, isotonic_metadata, linear_metadata, linear_models_frame, load_linear_model, move_aside, path_exists,
     refuse_existing, report_line, save_isotonic_model, save_linear_model, save_models, write_text_report,
@@ -141,7 +142,7 @@ def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str,
     """
     _check_outputs(spark, [model_path, report_path, quarantine_path], resume, model_path)
     # Parsed once; quarantine, fit, report and error all read this copy.
-    parsed = with_parsed_points(lines, width=WIDTH).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = settled(with_parsed_points(lines, width=WIDTH))
     if quarantine_path and not path_exists(spark, quarantine_path):
         write_quarantine(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
@@ -162,7 +163,7 @@ def run_monotone_text_job(spark: SparkSession, lines: DataFrame, model_path: str
                           quarantine_path: str | None = None, resume: bool = False) -> DataFrame:
     """label,feature text to a saved monotone model; returns one row n, mse."""
     _check_outputs(spark, [model_path, quarantine_path], resume, model_path)
-    parsed = with_parsed_observations(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = settled(with_parsed_observations(lines))
     if quarantine_path and not path_exists(spark, quarantine_path):
         write_quarantine(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
@@ -197,8 +198,7 @@ def antitonic_regression_job(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction and label of every test line, also written as text."""
     lines = read_table(spark, folder, "point_lines")
-    valid = split_lines(valid_rows(with_parsed_points(lines, width=WIDTH))).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    valid = settled(split_lines(valid_rows(with_parsed_points(lines, width=WIDTH))))
     weights, _ = fit_weights(valid.filter(~F.col("is_test")), width=WIDTH)
     scored = valid.filter("is_test").withColumn("prediction", dot(weights, F.col("features"), WIDTH))
     rows = scored.select(*LINE_COLS, "prediction", "label")
@@ -236,8 +236,7 @@ def linear_job_unseeded_split(spark: SparkSession, folder: str) -> DataFrame:
     Each run draws a different split, so its result varies between runs.
     """
     lines = read_table(spark, folder, "point_lines")
-    valid = valid_rows(with_parsed_points(lines, width=WIDTH)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    valid = settled(valid_rows(with_parsed_points(lines, width=WIDTH)))
     test, train = valid.randomSplit([1.0, 9.0])
     weights, _ = fit_weights(train, width=WIDTH)
     scored = test.withColumn("prediction", dot(weights, F.col("features"), WIDTH))
@@ -359,16 +358,15 @@ def linear_job_by_scheme_folder(spark: SparkSession, folder: str, models_root: s
     per-scheme model table is then saved folder by folder.
     """
     from slopekit.operators.linear import fit_by_group, score_by_group
-    from slopekit.session import small_side
 
     models_root = models_root or f"{run_folder(spark, 'linear-by-scheme')}/models"
     lines = read_table(spark, folder, "point_lines").withColumn("scheme_code", scheme_code_of(F.col("file_path")))
     _refuse_scheme_models(lines, models_root)
     valid = split_lines(valid_rows(with_parsed_points(lines.filter(F.col("scheme_code").isNotNull()), width=WIDTH))
-                        ).persist(StorageLevel.MEMORY_AND_DISK)
+                        ).transform(settled)
     fits = fit_by_group(valid.filter(~F.col("is_test")), ["scheme_code"], width=WIDTH).select(
         "scheme_code", F.col("n").alias("n_train"), "weights",
-        F.concat(F.lit(f"{models_root}/"), F.col("scheme_code")).alias("model_path")).persist()
+        F.concat(F.lit(f"{models_root}/"), F.col("scheme_code")).alias("model_path")).transform(settled)
     paths = [r["model_path"] for r in fits.select("model_path").collect()]
     save_models(spark, linear_models_frame(fits.withColumn("intercept", F.lit(0.0))), models_root, "model_path",
                 ["weights", "intercept"], {p: linear_metadata(WIDTH) for p in paths})
@@ -387,11 +385,11 @@ def isotonic_job_by_scheme_folder(spark: SparkSession, folder: str, models_root:
         "scheme_code", scheme_code_of(F.col("file_path")))
     _refuse_scheme_models(lines, models_root)
     valid = split_lines(valid_rows(with_parsed_observations(lines.filter(F.col("scheme_code").isNotNull())))
-                        ).persist(StorageLevel.MEMORY_AND_DISK)
+                        ).transform(settled)
     train = valid.filter(~F.col("is_test"))
     fit, scored = fit_and_score(train, valid.filter("is_test"), True, groups=("scheme_code",))
-    fit = fit.persist()
-    kn = knots(fit, ["scheme_code"]).persist()
+    fit = settled(fit)
+    kn = settled(knots(fit, ["scheme_code"]))
     codes = [r["scheme_code"] for r in kn.select("scheme_code").distinct().collect()]
     save_models(spark, kn.withColumn("model_path", F.concat(F.lit(f"{models_root}/"), F.col("scheme_code"))),
                 models_root, "model_path", ["boundary", "prediction"],
