@@ -44,6 +44,8 @@ from slopekit.session import settled, small_side
 ROWS_PER_CHUNK = 200_000
 # Means closer than this share of their size differ by rounding only.
 ROUNDING = 1e-12
+# Pooling all neighbours at once pays while it removes at least this share of the blocks.
+LEAST_POOLED = 0.05
 _ALL = "_group"
 
 
@@ -53,23 +55,38 @@ def pav_blocks(w: np.ndarray, wy: np.ndarray):
     Returns ``(block_of_element, block_weight, block_wsum)``; block means
     ``wsum / weight`` increase by more than rounding.
     """
+    first = np.arange(len(w))
+    bw, bs = w.astype(np.float64), wy.astype(np.float64)
+    # Neighbours that do not increase end up in one block, so whole runs of them are pooled at once.
+    while len(bw) > 1:
+        right = bs[1:] * bw[:-1]
+        pooled = bs[:-1] * bw[1:] >= right - ROUNDING * np.abs(right)
+        if not pooled.any():
+            break
+        if pooled.sum() < len(bw) * LEAST_POOLED:
+            heads, bw, bs = _pool_in_order(bw, bs)
+            first = first[heads]
+            break
+        heads = np.flatnonzero(np.r_[True, ~pooled])
+        first, bw, bs = first[heads], np.add.reduceat(bw, heads), np.add.reduceat(bs, heads)
+    block_of = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(w)]))
+    return block_of, bw, bs
+
+
+def _pool_in_order(w: np.ndarray, wy: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pool one element after the other, in linear time; returns each block's first element, weight and sum."""
+    heads: list[int] = []
     bw: list[float] = []
     bs: list[float] = []
-    starts: list[int] = []
-    for i in range(len(w)):
-        cw = float(w[i])
-        cs = float(wy[i])
-        st = i
+    for head, (cw, cs) in enumerate(zip(w.tolist(), wy.tolist(), strict=True)):
         while bw and bs[-1] * cw >= cs * bw[-1] - ROUNDING * abs(cs * bw[-1]):
             cw += bw.pop()
             cs += bs.pop()
-            st = starts.pop()
+            head = heads.pop()
+        heads.append(head)
         bw.append(cw)
         bs.append(cs)
-        starts.append(st)
-    lengths = np.diff(np.asarray(starts + [len(w)], dtype=np.int64))
-    block_of = np.repeat(np.arange(len(starts), dtype=np.int64), lengths)
-    return block_of, np.asarray(bw, dtype=np.float64), np.asarray(bs, dtype=np.float64)
+    return np.array(heads), np.array(bw), np.array(bs)
 
 
 def _chunk_column(stats: DataFrame, feature: str, n: int, rows_per_chunk: int) -> tuple[DataFrame, bool]:
