@@ -135,7 +135,7 @@ def linear_gd_divergence_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def step_size_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of the fit for every step of a fixed grid."""
-    pts = split_points(usable_current_points(spark, folder))
+    pts = settled(split_points(usable_current_points(spark, folder)).select("label", "features", "is_test"))
     train_m = moments(pts.filter(~F.col("is_test")), width=WIDTH)
     grid = train_m.withColumn("step", F.explode(F.array(*[F.lit(float(s)) for s in STEP_GRID])))
     fits = fit_from_moments(grid, WIDTH, step="step").select("step", "weights", "iterations")
@@ -182,7 +182,8 @@ def embeddings_wide_linear_gd(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_mse_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
     """Per scheme: fit on its training points, error on its test points."""
-    pts = split_points(usable_current_points(spark, folder))
+    # The fit and the error both read the points; the latest deliveries are picked once.
+    pts = settled(split_points(usable_current_points(spark, folder)).select("scheme_id", "label", "features", "is_test"))
     models = fit_by_group(pts.filter(~F.col("is_test")), ["scheme_id"], width=WIDTH).select(
         "scheme_id", F.col("n").alias("n_train"), "weights")
     models = small_side(models)
@@ -200,6 +201,7 @@ def kfold_cross_validation(spark: SparkSession, folder: str, folds: int = 10) ->
     """
     pts = usable_current_points(spark, folder).withColumn(
         "fold", fold_of(hash_bucket("point_id", seed=SEED), folds))
+    pts = settled(pts.select("fold", "label", "features"))
     per_fold = moments(pts, width=WIDTH, groups=["fold"]).withColumn("_all", F.lit(0))
     schema = T.StructType([
         T.StructField("fold", T.IntegerType()),

@@ -12,7 +12,7 @@ from slopekit.plans import catalog_queries as cq
 from slopekit.plans import linear_queries as lq
 from slopekit.plans import monotone_queries as mq
 from slopekit.plans import text_jobs as tj
-from slopekit.plans.inputs import usable_current_observations
+from slopekit.plans.inputs import usable_current_observations, usable_current_points
 from slopekit.sources.tables import read_table
 
 
@@ -96,3 +96,22 @@ def test_divergence_flag_matches_losses(spark, sf001):
     for r in lq.linear_gd_divergence_check(spark, sf001).collect():
         expected = not math.isfinite(r["final_loss"]) or r["final_loss"] > r["initial_loss"]
         assert r["diverged"] == expected
+
+
+def test_feature_profile_matches_numpy(spark, sf0001):
+    points = usable_current_points(spark, sf0001).select("scheme_id", "features").toPandas()
+    groups = {scheme: np.array(part["features"].tolist()) for scheme, part in points.groupby("scheme_id")}
+    profile = lq.scheme_feature_profile(spark, sf0001).collect()
+    assert len(profile) == 10 * len(groups)
+    for row in profile:
+        values = groups[row["scheme_id"]][:, row["feature_index"]]
+        want = [len(values), values.mean(), values.min(), values.max(), np.abs(values).max(), (values == 0).mean()]
+        got = [row[c] for c in ("n", "mean", "min_value", "max_value", "max_abs", "zero_share")]
+        assert np.allclose(got, want)
+
+
+def test_unseeded_split_scores_about_a_tenth(spark, sf0001):
+    row = tj.linear_job_unseeded_split(spark, sf0001).first()
+    valid = tj.parse_labeled_points(spark, sf0001).count()
+    assert 0.03 * valid < row["n"] < 0.2 * valid
+    assert 0 <= row["mse"] < 1
