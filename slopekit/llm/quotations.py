@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopekit.llm.tables import settled
+from slopekit.operators.running import running_max
 
 _MARKS = re.compile(r"(?:[ \t]?>)*")
 _NOISE = re.compile(r"[\W_]+")
@@ -46,6 +47,33 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *texts], names=[*batch.schema.names[:-1], "said", "own", "first", "second"])
 
 
+def _answered(messages: DataFrame) -> DataFrame:
+    """``row, up, answers``: for each message that answers one, that one's row and order.
+
+    Own and quoted passages are put in one order, in which each quote takes the
+    last own passage before it. So a passage that many said and many quote
+    makes no pairs. Each passage is there twice: with what it quotes itself,
+    which is the better match, and without.
+    """
+
+    def events(passage: str, behind: str, said: int) -> DataFrame:
+        with_behind = F.xxhash64(passage, F.coalesce(behind, F.lit(0)))
+        ways = F.array(
+            F.struct(F.lit(True).alias("same"), with_behind.alias("mark")),
+            F.struct(F.lit(False).alias("same"), F.col(passage).alias("mark")),
+        )
+        known = messages.where(F.col(passage).isNotNull() & F.col("w").isNotNull() & F.col("o").isNotNull())
+        return known.select("w", "o", "row", F.lit(said).alias("said"), F.inline(ways))
+
+    # At equal places quotes come first, so a message never answers one of the same moment.
+    spoken = F.when(F.col("said") == 1, F.struct(F.col("o").alias("at"), F.col("row").alias("up")))
+    found = running_max(
+        events("first", "second", 0).unionByName(events("own", "first", 1)), ["w", "same", "mark"], ["o", "said"], {"last": spoken}
+    )
+    found = found.where("said = 0 AND last IS NOT NULL").groupBy("row").agg(F.max(F.struct("same", "last")).alias("best"))
+    return found.select("row", F.col("best.last.up").alias("up"), F.col("best.last.at").alias("answers"))
+
+
 def link_quotations(df: DataFrame, text: str, within: str, order: str, keep: list[str]) -> DataFrame:
     """Rebuild who answers whom from the quotes in messages.
 
@@ -68,12 +96,7 @@ def link_quotations(df: DataFrame, text: str, within: str, order: str, keep: lis
     marks = [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in ("own", "first", "second")]
     messages = settled(parsed.select(*columns, "said", *marks).withColumn("row", F.monotonically_increasing_id()))
 
-    originals = messages.where("own IS NOT NULL").select("w", F.col("own").alias("first"), F.col("first").alias("behind"), F.col("o").alias("at"), F.col("row").alias("up"))
-    quoting = messages.where("first IS NOT NULL").select("w", "o", "row", "first", "second")
-    found = quoting.join(originals, ["w", "first"]).where(F.col("at") < F.col("o"))
-    rank = F.struct(F.col("second").eqNullSafe(F.col("behind")).alias("same"), "at", "up")
-    parents = found.groupBy("row").agg(F.max(rank).alias("best")).select("row", F.col("best.up").alias("up"), F.col("best.at").alias("answers"))
-
+    parents = _answered(messages)
     linked = settled(messages.select("row", "o").join(parents, "row", "left"))
     # Follow the links in doubling steps until every message knows the first of its conversation.
     step = linked.select("row", F.coalesce("up", "row").alias("top"), F.when(F.col("up").isNull(), 0).otherwise(1).alias("depth"))

@@ -206,3 +206,19 @@ def test_quotes_link_replies(spark):
     df = spark.createDataFrame(rows, "box string, sent int, text string")
     found = {r["sent"]: (r["said"], r["answers"], r["opened_by"], r["depth"]) for r in link_quotations(df, "text", "box", "sent", []).collect()}
     assert found == {1: ("Hello there.", None, 1, 0), 2: ("Fine!", 1, 1, 1), 3: ("Good.", 2, 1, 2), 4: ("", None, 4, 0), 9: ("No.", None, 9, 0)}
+
+
+def test_common_phrases_link_to_the_latest_message(spark):
+    # Made-up messages: few phrases, said and quoted by many.
+    rng = random.Random(8)
+    phrases = ["thanks", "fine", "see you", None]
+    rows = []
+    for i in range(300):
+        own, first, second = rng.choice(phrases[:3]), rng.choice(phrases), rng.choice(phrases)
+        quoted = [f"> {first}"] * bool(first) + [f"> > {second}"] * bool(first and second)
+        rows.append((rng.choice(["m", "m", "m", "n", None]), rng.randrange(200), i, "\n".join([own, *quoted]), own, first, first and second))
+    df = spark.createDataFrame([r[:4] for r in rows], "box string, sent int, number int, text string")
+    found = {r["number"]: r["answers"] for r in link_quotations(df, "text", "box", "sent", ["number"]).collect()}
+    for box, sent, number, _, _, first, second in rows:
+        earlier = [(r[5] == second, r[1]) for r in rows if first and box and r[0] == box and r[4] == first and r[1] < sent]
+        assert found[number] == (max(earlier)[1] if earlier else None)
