@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slopekit.operators.catalog import latest_linear_models, score_isotonic_catalog
+from slopekit.functions.parse import valid_rows, with_parsed_points
+from slopekit.functions.validity import point_usable
+from slopekit.operators.catalog import latest_linear_models, score_isotonic_catalog, validate_models
 from slopekit.operators.curve import score_on_segments
 from slopekit.operators.isotonic import monotone_fit, segments_from_fit
-from slopekit.operators.linear import descend, moments, mse, squared_error
+from slopekit.operators.linear import descend, dot, fit_weights, moments, mse, squared_error
 from slopekit.operators.running import running_sum
 from slopekit.plans.catalog_queries import utc_month
-from slopekit.plans.inputs import WIDTH, split_points, usable_current_observations, usable_current_points
+from slopekit.plans.inputs import POINT_COLUMNS, WIDTH, run_folder, split_points, usable_current_observations, usable_current_points
+from slopekit.plans.text_jobs import latest_landing_lines, write_new_table
 from slopekit.session import settled, small_side
+from slopekit.sources.models import load_linear_model, path_exists, save_linear_model
 from slopekit.sources.tables import read_table
 
 
@@ -102,3 +108,66 @@ def scheme_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return schemes.select(
         "scheme_id", "scheme_code", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("exposure", F.lit(0.0)).alias("exposure"),
         "predicted_risk", "observed_risk", F.when(F.col("predicted_risk").isNotNull(), 1 + above).alias("risk_rank"))
+
+
+def _refit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare saved weights with a new fit, from moments whose last feature is the constant 1."""
+    inner = np.triu_indices(WIDTH + 1)[1] < WIDTH
+    for batch in batches:
+        found = []
+        for r in batch.to_pylist():
+            moment = np.array(r["sxx"]), np.array(r["sxy"])
+            weights, _, _ = descend(moment[0][inner], moment[1][:WIDTH], r["syy"], r["n"], WIDTH)
+            gap = float(np.abs(weights - r["weights"]).max())
+            saved = squared_error(np.array([*r["weights"], r["intercept"]]), *moment, r["syy"], r["n"])
+            found.append((gap, saved, squared_error(np.append(weights, 0.0), *moment, r["syy"], r["n"])))
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        names = ["model_id", "scheme_id", "saved_at", "n"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[c] for c in names), *(pa.array(c, pa.float64()) for c in columns)], names=[*names, "max_weight_gap", "mse_saved", "mse_refit"])
+
+
+def saved_model_reproduction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit every valid linear model on its scheme's points as they were known when it was saved.
+
+    A delivery is known from its ``updated_at`` until the point's next one, so
+    each model's training points are those known at its ``saved_at``. They are
+    only summed up to moments, which give the new fit and both errors.
+    """
+    models = validate_models(read_table(spark, folder, "model_catalog"), read_table(spark, folder, "isotonic_knots"), WIDTH)
+    models = models.where("valid AND kind = 'linear'").select("scheme_id", "model_id", "saved_at", "weights", "intercept")
+    versions = Window.partitionBy("point_id").orderBy("updated_at", "record_id")
+    known = read_table(spark, folder, "risk_points").select(*POINT_COLUMNS).withColumn("until", F.lead("updated_at").over(versions))
+    usable = known.where(point_usable(F.col("label"), F.col("features"), WIDTH))
+    saved = small_side(models.select("scheme_id", "model_id", "saved_at"))
+    at_save = usable.join(saved, "scheme_id").where("updated_at <= saved_at AND (until IS NULL OR saved_at < until)")
+    rows = at_save.select("model_id", "label", F.concat("features", F.array(F.lit(1.0))).alias("features"))
+    summed = moments(rows, width=WIDTH + 1, groups=["model_id"]).join(models, "model_id")
+    return summed.mapInArrow(
+        _refit, "model_id bigint, scheme_id bigint, saved_at timestamp, n bigint, max_weight_gap double, mse_saved double, mse_refit double")
+
+
+def score_landings(spark: SparkSession, lines: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Score parsed lines with the model saved at ``model_path`` and write them as a table.
+
+    The table appears only when complete; scoring into it again returns it as it is.
+    """
+    if not path_exists(spark, output_path):
+        model = load_linear_model(spark, model_path).first()
+        prediction = dot(model["weights"], F.col("features"), len(model["weights"])) + model["intercept"]
+        write_new_table(lines.select("file_path", "line_no", prediction.alias("prediction"), "label"), output_path)
+    return spark.read.parquet(output_path)
+
+
+def score_new_landings_with_saved_model(spark: SparkSession, folder: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """Train on the files of the days before ``cutoff``, save the model, then load it to score the files since.
+
+    A file's day is the date after ``dt=`` in its path; files without one are left out.
+    """
+    run = run_folder(spark, "new-landings")
+    lines = latest_landing_lines(read_table(spark, folder, "point_lines"))
+    lines = lines.withColumn("day", F.regexp_extract("file_path", r"dt=(\d{4}-\d{2}-\d{2})/", 1)).where("day != ''")
+    valid = valid_rows(with_parsed_points(lines, width=WIDTH))
+    weights, _ = fit_weights(valid.where(F.col("day") < cutoff), width=WIDTH)
+    save_linear_model(spark, f"{run}/model", weights)
+    return score_landings(spark, valid.where(F.col("day") >= cutoff), f"{run}/model", f"{run}/scored")

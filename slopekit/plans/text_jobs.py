@@ -55,8 +55,8 @@ def rejected_observation_lines(lines: DataFrame) -> DataFrame:
     return rejected_rows(p).select(*LINE_COLS, "value", "reason")
 
 
-def write_quarantine(df: DataFrame, path: str) -> DataFrame:
-    """Write rejected lines to a new folder that appears only when complete."""
+def write_new_table(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder that appears only when complete."""
     spark = df.sparkSession
     refuse_existing(spark, path)
     stage = _staging(path)
@@ -68,7 +68,7 @@ def write_quarantine(df: DataFrame, path: str) -> DataFrame:
 def reject_invalid_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every labeled-point line that does not parse, with a reason."""
     bad = rejected_point_lines(read_table(spark, folder, "point_lines"))
-    return write_quarantine(bad, run_folder(spark, "point-line-quarantine"))
+    return write_new_table(bad, run_folder(spark, "point-line-quarantine"))
 
 
 def parse_observation_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def parse_observation_lines(spark: SparkSession, folder: str) -> DataFrame:
 def reject_invalid_observation_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every label,feature line that does not parse, with a reason."""
     bad = rejected_observation_lines(read_table(spark, folder, "observation_lines"))
-    return write_quarantine(bad, run_folder(spark, "observation-line-quarantine"))
+    return write_new_table(bad, run_folder(spark, "observation-line-quarantine"))
 
 
 def ingest_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +144,7 @@ def run_linear_text_job(spark: SparkSession, lines: DataFrame, model_path: str,
     # Parsed once; quarantine, fit, report and error all read this copy.
     parsed = settled(with_parsed_points(lines, width=WIDTH))
     if quarantine_path and not path_exists(spark, quarantine_path):
-        write_quarantine(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
+        write_new_table(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
     valid = split_lines(valid_rows(parsed))
     if resume and is_complete_model(spark, model_path):
@@ -165,7 +165,7 @@ def run_monotone_text_job(spark: SparkSession, lines: DataFrame, model_path: str
     _check_outputs(spark, [model_path, quarantine_path], resume, model_path)
     parsed = settled(with_parsed_observations(lines))
     if quarantine_path and not path_exists(spark, quarantine_path):
-        write_quarantine(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
+        write_new_table(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                          quarantine_path)
     valid = split_lines(valid_rows(parsed))
     fit, scored = fit_and_score(valid.filter(~F.col("is_test")), valid.filter("is_test"), increasing)
@@ -290,7 +290,7 @@ def linear_job_from_text_folder(spark: SparkSession, input_path: str, model_path
     parsed = with_parsed_points(read_text_folder(spark, input_path), width=WIDTH).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            write_quarantine(rejected_rows(parsed).select("file_path", "value", "reason"), quarantine_path)
+            write_new_table(rejected_rows(parsed).select("file_path", "value", "reason"), quarantine_path)
         valid = _split_by_text(valid_rows(parsed))
         fit = fit_from_moments(moments(valid.filter(~F.col("is_test")), width=WIDTH), WIDTH, iterations, step).first()
         if not fit["n"]:
@@ -324,7 +324,7 @@ def isotonic_job_from_text_folder(spark: SparkSession, input_path: str, model_pa
     parsed = with_parsed_observations(read_text_folder(spark, input_path)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            write_quarantine(rejected_rows(parsed).select("file_path", "value", "reason"), quarantine_path)
+            write_new_table(rejected_rows(parsed).select("file_path", "value", "reason"), quarantine_path)
         valid = _split_by_text(valid_rows(parsed))
         train = valid.filter(~F.col("is_test"))
         fit, scored = fit_and_score(train, valid.filter("is_test"), isotonic)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from slopekit.plans.catalog_queries import model_catalog_validation
 from slopekit.plans.inputs import split_points, usable_current_points
-from slopekit.plans.retraining_queries import monotone_driver_selection_by_scheme, walk_forward_backtest_by_scheme
+from slopekit.plans.retraining_queries import (
+    monotone_driver_selection_by_scheme, saved_model_reproduction_audit, score_new_landings_with_saved_model, walk_forward_backtest_by_scheme,
+)
+from slopekit.plans.text_jobs import dedupe_relanded_lines, parse_labeled_points
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +76,40 @@ def test_best_driver_and_direction(spark, sf0001, points):
             assert row["mse"] == pytest.approx(error, rel=1e-9)
             assert row["selected"] == (error <= min(errors.values()) * (1 + 1e-9))
             assert (row["n_train"], row["n_test"]) == ((~test).sum(), test.sum())
+
+
+def test_audit_rebuilds_what_was_known(spark, sf0001):
+    deliveries = spark.read.parquet(os.path.join(sf0001, "risk_points.parquet")).collect()
+    valid = {r["model_id"] for r in model_catalog_validation(spark, sf0001).where("valid AND kind = 'linear'").collect()}
+    want = {}
+    for m in spark.read.parquet(os.path.join(sf0001, "model_catalog.parquet")).collect():
+        if m["model_id"] not in valid or len(m["weights"]) != 10:
+            continue
+        known = {}
+        for r in sorted(deliveries, key=lambda r: (r["updated_at"], r["record_id"])):
+            if r["updated_at"] <= m["saved_at"]:
+                known[r["point_id"]] = r
+        rows = [
+            r for r in known.values()
+            if r["scheme_id"] == m["scheme_id"] and r["label"] is not None and math.isfinite(r["label"])
+            and len(r["features"] or []) == 10 and all(x is not None and math.isfinite(x) for x in r["features"])
+        ]
+        if rows:
+            x, y = (np.array([r[c] for r in rows]) for c in ("features", "label"))
+            w = _descend(x, y)
+            want[m["model_id"]] = (len(rows), np.abs(w - m["weights"]).max(), ((x @ m["weights"] + m["intercept"] - y) ** 2).mean(), ((x @ w - y) ** 2).mean())
+    got = {r["model_id"]: (r["n"], r["max_weight_gap"], r["mse_saved"], r["mse_refit"]) for r in saved_model_reproduction_audit(spark, sf0001).collect()}
+    assert got.keys() == want.keys() and got
+    for model, values in want.items():
+        assert got[model] == pytest.approx(values, rel=1e-8, abs=1e-12)
+
+
+def test_new_landings_are_scored_with_the_saved_model(spark, sf0001):
+    latest = dedupe_relanded_lines(spark, sf0001).select("file_path", "line_no", "landed_at")
+    rows = parse_labeled_points(spark, sf0001).join(latest, ["file_path", "line_no", "landed_at"]).dropDuplicates(["file_path", "line_no"]).collect()
+    new = np.array([r["file_path"].partition("dt=")[2][:10] >= "2026-01-01" for r in rows])
+    x, y = (np.array([r[c] for r in rows]) for c in ("features", "label"))
+    want = {(r["file_path"], r["line_no"]): p for r, p, n in zip(rows, x @ _descend(x[~new], y[~new]), new, strict=True) if n}
+    scored = score_new_landings_with_saved_model(spark, sf0001).collect()
+    assert len(scored) == len(want) > 0
+    assert {(r["file_path"], r["line_no"]): r["prediction"] for r in scored} == pytest.approx(want, rel=1e-8)
