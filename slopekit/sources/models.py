@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a pattern; none if its folder does not exist."""
+    fs, p = _fs(spark, pattern)
+    return [st.getPath().toString() for st in fs.globStatus(p) or []]
+
+
 def _is_written(spark: SparkSession, folder: str) -> bool:
     """True when a folder holds part files and the mark of a finished write."""
     fs, p = _fs(spark, folder)

@@ -10,15 +10,15 @@ see only renamed folders.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopekit.functions.parse import rejected_rows, valid_rows, with_parsed_observations, with_parsed_points
-from slopekit.operators.current import latest_by_key
-from slopekit.sources.models import _publish, _staging, path_exists
-from slopekit.sources.tables import read_current_version, write_next_version
+from slopekit.operators.current import merge_latest
+from slopekit.sources.models import _publish, _staging, list_paths, path_exists
 
 LINE_COLS = ["file_path", "line_no", "landed_at"]
 
@@ -27,14 +27,14 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={batch_id:09d}"
 
 
-def publish_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of ``table`` unless already there."""
+def publish_batch(df: DataFrame, table: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write ``df``, in a folder for each value of ``by``, as batch ``batch_id`` of ``table`` unless already there."""
     dest = batch_folder(table, batch_id)
     spark = df.sparkSession
     if path_exists(spark, dest):
         return
     stage = _staging(dest)
-    df.write.parquet(stage)
+    df.write.partitionBy(*by).parquet(stage)
     _publish(spark, stage, dest)
 
 
@@ -84,22 +84,37 @@ def start_ingest(lines: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return w.start()
 
 
-def upsert_batch(target: str, key: str, order: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function merging each batch into a versioned table.
+def upsert_batch(target: str, key: str, order: list[str], buckets: int = 64) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function merging each batch into a table of the newest row per key.
 
-    The newest version of a key wins, so a replayed batch changes nothing
-    and arrival order does not matter.
+    Keys are dealt to ``buckets``, whose number must stay the same for a table.
+    A batch rewrites only the buckets it has rows for; all of them appear at
+    once in the batch's own folder, and readers take each bucket from the
+    newest batch that has it. A replayed batch changes nothing, and arrival
+    order does not matter.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{target.rstrip('/')}/_merged/batch={batch_id:09d}"
-        if path_exists(spark, marker):
+        if path_exists(spark, batch_folder(target, batch_id)):
             return
-        current = read_current_version(spark, target)
-        cols = batch.columns
-        combined = batch if current is None else current.select(*cols).unionByName(batch)
-        write_next_version(spark, latest_by_key(combined, key, order), target)
-        spark.createDataFrame([(batch_id,)], "batch long").write.parquet(marker)
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket")
+        held = _bucket_folders(spark, target)
+        touched = [held[r["_bucket"]] for r in batch.select(bucket).distinct().collect() if r["_bucket"] in held]
+        current = spark.read.schema(batch.schema).parquet(*touched) if touched else None
+        merged = merge_latest(current, batch, key, order).select("*", bucket)
+        publish_batch(merged.repartition("_bucket"), target, batch_id, by=["_bucket"])
 
     return run
+
+
+def _bucket_folders(spark: SparkSession, target: str) -> dict[int, str]:
+    """The newest folder of each bucket of an upserted table."""
+    paths = sorted(list_paths(spark, f"{target.rstrip('/')}/batch=*/_bucket=*"))
+    return {int(p.rpartition("=")[2]): p for p in paths}
+
+
+def read_upserted(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The table that ``upsert_batch`` keeps at ``target``."""
+    folders = list(_bucket_folders(spark, target).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
