@@ -80,7 +80,8 @@ def monotone_driver_selection_by_scheme(spark: SparkSession, folder: str) -> Dat
     errors = None
     for increasing in (True, False):
         fit = monotone_fit(rows.where("NOT is_test"), weight=None, groups=curve, increasing=increasing)
-        scored = score_on_segments(rows.where("is_test"), segments_from_fit(fit, curve), curve, "feature")
+        segments = settled(segments_from_fit(fit, curve))  # looked up and measured by the scoring
+        scored = score_on_segments(rows.where("is_test"), segments, curve, "feature")
         error = mse(scored, groups=curve).withColumn("isotonic", F.lit(increasing))
         errors = error if errors is None else errors.unionByName(error)
     errors = settled(errors.select(*curve, "isotonic", "mse"))
