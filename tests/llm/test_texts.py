@@ -208,6 +208,21 @@ def test_quotes_link_replies(spark):
     assert found == {1: ("Hello there.", None, 1, 0), 2: ("Fine!", 1, 1, 1), 3: ("Good.", 2, 1, 2), 4: ("", None, 4, 0), 9: ("No.", None, 9, 0)}
 
 
+def test_partial_and_mixed_quotes_link_replies(spark):
+    # Made-up messages.
+    rows = [
+        (1, "The train is late. It leaves\nat nine.\n\nBring the maps.\nAnd tea."),
+        (2, "Who has the keys?\n\nBring the maps."),
+        (3, "Sure.\n> It leaves at nine."),
+        (4, "Me.\n> Who has the keys?\n> And tea.\nYes.\n> The train is late."),
+        (5, "Fine.\n> Bring the maps.\n> And tea."),
+        (6, "All right.\n> Nobody said this."),
+    ]
+    df = spark.createDataFrame([("m", *r) for r in rows], "box string, sent int, text string")
+    found = {r["sent"]: r["answers"] for r in link_quotations(df, "text", "box", "sent", []).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: None}
+
+
 def test_common_phrases_link_to_the_latest_message(spark):
     # Made-up messages: few phrases, said and quoted by many.
     rng = random.Random(8)
