@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment card and phone numbers are recognised
 by their form. The words before them make patterns; patterns and the values
 that follow them form a graph in which a pattern is trusted as far as its
 values are known identifiers, and a value as far as its patterns are trusted.
-Patterns that end up trusted also mark identifiers of other forms.
+Patterns that end up trusted also mark identifiers of other forms, and these
+in turn make the other words that announce them trusted.
 """
 
 from __future__ import annotations
@@ -102,9 +103,8 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], batch["mark"], pa.array(rows, kind)], names=["id", "mark", "spans"])
 
 
-def trusted_patterns(mentions: DataFrame) -> DataFrame:
-    """Score the graph of ``context``, ``value`` and ``kind`` (-1 for unknown); returns trusted contexts with their kind."""
-    edges = mentions.where(F.col("context").isNotNull()).groupBy("context", "value").agg(F.max("kind").alias("known"))
+def _trusted(edges: DataFrame) -> DataFrame:
+    """``context, found``: the contexts whose values are mostly of one known kind."""
     kinds = edges.where("known >= 0").groupBy("context", F.col("known").alias("kind")).agg(F.count("*").alias("support"))
     # Only patterns with enough known values can end up trusted, so only their edges matter.
     edges = settled(edges.join(kinds.where(F.col("support") >= SUPPORT), "context"))
@@ -119,6 +119,26 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
     return best.select("context", F.col("best.kind").alias("found"))
 
 
+def trusted_patterns(mentions: DataFrame) -> DataFrame:
+    """Score the graph of ``context``, ``value`` and ``kind`` (-1 for unknown); returns trusted contexts with their kind.
+
+    The values that trusted contexts announce are known from then on and can
+    make further contexts trusted, until there are no new ones.
+    """
+    edges = mentions.where(F.col("context").isNotNull()).groupBy("context", "value").agg(F.max("kind").alias("known"))
+    edges = settled(edges)
+    patterns = settled(_trusted(edges))
+    more = not patterns.isEmpty()
+    while more:
+        values = edges.where("known < 0").join(patterns, "context").groupBy("value").agg(F.min("found").alias("found"))
+        seeds = edges.join(values, "value", "left")
+        seeds = seeds.select("context", "value", F.when(F.col("known") < 0, F.coalesce("found", "known")).otherwise(F.col("known")).alias("known"))
+        new = settled(_trusted(seeds).join(patterns, "context", "left_anti"))
+        more = not new.isEmpty()
+        patterns = settled(patterns.unionByName(new)) if more else patterns
+    return patterns
+
+
 def find_identifiers(df: DataFrame, text: str, key: str) -> DataFrame:
     """All personal identifiers of every whole text.
 

@@ -188,6 +188,15 @@ def test_trusted_words_mark_other_identifiers(spark):
     assert masked[900] == masked[7] == "please call me <phone> today" and masked[901] is None
 
 
+def test_found_identifiers_make_more_words_trusted(spark):
+    # Made-up numbers: no value after "ring" has a form of its own, but some are also announced by "call".
+    rows = [f"please call me {'+1 555 0100 %03d' % i} today" for i in range(200)]
+    rows += [f"please call me 5550100{i} today" for i in range(200, 220)] + [f"or ring 5550100{i} later" for i in range(200, 221)]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    masked = {r["doc_id"]: r["text"] for r in mask_identifiers(df, "text", "doc_id").collect()}
+    assert masked[len(rows) - 1] == "or ring <phone> later"
+
+
 def test_benchmark_items_are_found(spark, docs):
     rng = random.Random(9)
     item = _text(rng, 40)
