@@ -11,10 +11,10 @@ in turn make the other words that announce them trusted.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopekit.llm.tables import settled
@@ -33,9 +33,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# Anything else that could identify someone: six characters or more, at least three of them digits.
+# Any other run that could identify someone: six characters or more, at least three of them digits.
 _OTHER = re.compile(r"[^\s,;:=\"'<>()]{6,64}")
+# Groups of digits as people write numbers, in brackets or joined by up to three signs.
+_NUMBER = re.compile(r"(?<![^\W_])[(+]{0,2}[0-9]+(?:[\x20\xa0().-]{1,3}[0-9]+)+(?![^\W_])")
+# An address with its signs spelt out, from the at sign on.
+_AT = re.compile(r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\s(?:at|@)\s", re.IGNORECASE)
+_SPELT_DOMAIN = re.compile(r"[a-z0-9-]+(?:(?:\.|\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s)[a-z0-9-]+)+", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+|[=:#]")
+#: Kinds of values without a known form: any, and spelt-out addresses, which can only be e-mail.
+ANY, SPELT = -1, -2
 
 _SPAN = "struct<kind:int,start:int,end:int,value:string,context:string>"
 
@@ -76,6 +83,42 @@ def form_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _spelt_addresses(text: str) -> Iterator[tuple[int, int]]:
+    done = 0
+    for m in _AT.finditer(text):
+        start = m.start()
+        while start > done and text[start - 1] in _LOCAL:
+            start -= 1
+        domain = _SPELT_DOMAIN.match(text, m.end()) if done <= start < m.start() else None
+        if domain:
+            yield start, domain.end()
+            done = domain.end()
+
+
+def _free(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans, in order, that overlap none of those taken."""
+    at, free = 0, []
+    for start, end in spans:
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at == len(taken) or taken[at][0] >= end:
+            free.append((start, end))
+    return free
+
+
+def other_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Kind, start and end of what could be an identifier without a known form, outside the places taken."""
+    spelt = _free(_spelt_addresses(text), sorted(taken))
+    found = [(SPELT, a, b) for a, b in spelt]
+    if _DIGIT.search(text):
+        taken = sorted([*taken, *spelt])
+        # With more digits than any number has, the groups are numbers of their own.
+        numbers = _free((m.span() for m in _NUMBER.finditer(text) if 6 <= len(_DIGIT.findall(m[0])) <= 19), taken)
+        runs = (m.span() for m in _OTHER.finditer(text) if len(_DIGIT.findall(m[0])) >= 3)
+        found += [(ANY, a, b) for a, b in [*numbers, *_free(runs, sorted([*taken, *numbers]))]]
+    return found
+
+
 def _context(text: str, start: int) -> str | None:
     """The last two words before a place, if there are two in the same line."""
     line = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2]
@@ -91,14 +134,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             spans = form_spans(text)
             found = [(k, a, b, text[a:b], _context(text, a)) for k, a, b in spans]
-            taken = sorted((a, b) for _, a, b in spans)
-            at = 0
-            if _DIGIT.search(text):
-                for m in _OTHER.finditer(text):
-                    while at < len(taken) and taken[at][1] <= m.start():
-                        at += 1
-                    if (at == len(taken) or taken[at][0] >= m.end()) and len(_DIGIT.findall(m[0])) >= 3:
-                        found.append((-1, *m.span(), m[0], _context(text, m.start())))
+            found += [(k, a, b, text[a:b], _context(text, a)) for k, a, b in other_spans(text, [(a, b) for _, a, b in spans])]
             rows.append([dict(zip(("kind", "start", "end", "value", "context"), f, strict=True)) for f in found])
         yield pa.RecordBatch.from_arrays([batch["id"], batch["mark"], pa.array(rows, kind)], names=["id", "mark", "spans"])
 
@@ -107,7 +143,8 @@ def _trusted(edges: DataFrame) -> DataFrame:
     """``context, found``: the contexts whose values are mostly of one known kind."""
     kinds = edges.where("known >= 0").groupBy("context", F.col("known").alias("kind")).agg(F.count("*").alias("support"))
     # Only patterns with enough known values can end up trusted, so only their edges matter.
-    edges = settled(edges.join(kinds.where(F.col("support") >= SUPPORT), "context"))
+    edges = edges.join(kinds.where(F.col("support") >= SUPPORT), "context")
+    edges = settled(edges.where((F.col("known") != SPELT) | (F.col("kind") == KINDS.index("email"))))
     trust = F.when(F.col("known") == F.col("kind"), 1.0).when(F.col("known") >= 0, 0.0)
     scored = edges.withColumn("trust", F.coalesce(trust, F.lit(0.0)))
     for _ in range(ROUNDS):
@@ -119,8 +156,13 @@ def _trusted(edges: DataFrame) -> DataFrame:
     return best.select("context", F.col("best.kind").alias("found"))
 
 
+def _fitting(kind: str) -> Column:
+    """Values without a known form that can be of the kind their context was found to announce."""
+    return (F.col(kind) == ANY) | ((F.col(kind) == SPELT) & (F.col("found") == KINDS.index("email")))
+
+
 def trusted_patterns(mentions: DataFrame) -> DataFrame:
-    """Score the graph of ``context``, ``value`` and ``kind`` (-1 for unknown); returns trusted contexts with their kind.
+    """Score the graph of ``context``, ``value`` and ``kind`` (negative for unknown); returns trusted contexts with their kind.
 
     The values that trusted contexts announce are known from then on and can
     make further contexts trusted, until there are no new ones.
@@ -130,7 +172,7 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
     patterns = settled(_trusted(edges))
     more = not patterns.isEmpty()
     while more:
-        values = edges.where("known < 0").join(patterns, "context").groupBy("value").agg(F.min("found").alias("found"))
+        values = edges.join(patterns, "context").where(_fitting("known")).groupBy("value").agg(F.min("found").alias("found"))
         seeds = edges.join(values, "value", "left")
         seeds = seeds.select("context", "value", F.when(F.col("known") < 0, F.coalesce("found", "known")).otherwise(F.col("known")).alias("known"))
         new = settled(_trusted(seeds).join(patterns, "context", "left_anti"))
@@ -152,7 +194,7 @@ def find_identifiers(df: DataFrame, text: str, key: str) -> DataFrame:
     read = source.mapInArrow(_spans, f"id {kind}, mark bigint, spans array<{_SPAN}>")
     read = settled(read.withColumn("row", F.monotonically_increasing_id()))
     mentions = read.select("row", F.explode("spans").alias("s")).select("row", "s.*")
-    other = mentions.where("kind < 0").join(trusted_patterns(mentions), "context")
+    other = mentions.where("kind < 0").join(trusted_patterns(mentions), "context").where(_fitting("kind"))
     place = F.struct(F.col("found").alias("kind"), "start", "end")
     other = other.groupBy("row").agg(F.array_sort(F.collect_list(place)).alias("by_context"))
     by_form = F.transform(

@@ -197,6 +197,24 @@ def test_found_identifiers_make_more_words_trusted(spark):
     assert masked[len(rows) - 1] == "or ring <phone> later"
 
 
+def test_trusted_words_mark_written_out_forms(spark):
+    # Made-up numbers and addresses.
+    rows = [f"please call me {'+1 555 0100 %03d' % i} today" for i in range(100)] + [f"you can mail user{i}@example.com today" for i in range(100)]
+    asked = {
+        "please call me 555 010 0999 today": "please call me <phone> today",
+        "please call me (555) 010-0999, today": "please call me <phone>, today",
+        "please call me 5550100999 5550100998 today": "please call me <phone> <phone> today",
+        "please call me 5550100999 today": "please call me <phone> today",
+        "please call me jane at example.com": "please call me jane at example.com",
+        "you can mail jane(at)example.com today": "you can mail <email> today",
+        "you can mail jane.doe [at] example [dot] com today": "you can mail <email> today",
+        "you can mail jane at example dot com": "you can mail <email>",
+    }
+    df = spark.createDataFrame(list(enumerate([*rows, *asked])), "doc_id bigint, text string")
+    masked = {r["doc_id"]: r["text"] for r in mask_identifiers(df, "text", "doc_id").collect()}
+    assert [masked[len(rows) + i] for i in range(len(asked))] == list(asked.values())
+
+
 def test_benchmark_items_are_found(spark, docs):
     rng = random.Random(9)
     item = _text(rng, 40)
