@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopekit.llm.boilerplate import extract_main_text
 from slopekit.llm.decontaminate import find_benchmark_items
 from slopekit.llm.fingerprints import fingerprint_text, likeness, with_fingerprint, with_next
 from slopekit.llm.identifiers import KINDS, find_identifiers
@@ -112,3 +113,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         likeness(own, F.col("edited_sketch")).alias("near_edited"),
         likeness(own, F.col("next_sketch")).alias("near_next"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page, without menus, notices and what its host repeats.
+
+    ``n_outside`` counts the words outside the article, ``n_repeated`` those of
+    them in passages that other pages of the host have too.
+    """
+    found = extract_main_text(read_table(spark, folder, "pages"), "html", "url", keep=["page_id", "url"])
+    return found.select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"), "n_outside", "n_repeated"
+    )
