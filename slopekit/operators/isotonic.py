@@ -17,8 +17,9 @@ fit of the negated labels). It is exact and fully distributed:
    no pool ever crosses it. Only per-chunk first/last means are needed to
    decide this (a table of chunks, not of rows).
 4. The unsettled blocks around each chunk boundary form independent runs; each
-   run is pooled by PAV again. A run holds only the blocks that straddle one
-   stretch of boundaries, never a whole group.
+   run is pooled by PAV again. Runs of more than ``rows_per_chunk`` blocks are
+   first split where their convex minorant takes on certain slopes (see
+   ``hull``), so no task pools more than about that many.
 5. Fitted values are joined back to the features by (group, chunk, block).
 
 The output has one row per distinct feature with positive weight:
@@ -39,6 +40,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slopekit.operators.hull import pool_long_runs
 from slopekit.session import settled, small_side
 
 ROWS_PER_CHUNK = 200_000
@@ -217,14 +219,19 @@ def monotone_fit(df: DataFrame, feature: str = "feature", label: str = "label",
         out["_value"] = (bs / bw)[blk]
         return out
 
-    merged = (
-        keyed.filter(~F.col("_settled"))
-        .select(*gcols, "_chunk", "_blk", "_bw", "_bs", "_run")
-        .groupBy(*gcols, "_run")
-        .applyInPandas(merge_run, merge_schema)
-    )
-    final = keyed.filter("_settled").select(*gcols, "_chunk", "_blk", F.col("_mean").alias("_value"))
-    values = merged.unionByName(final)
+    unsettled = keyed.filter(~F.col("_settled")).select(*gcols, "_chunk", "_blk", "_bw", "_bs", "_mean", "_run")
+    sizes = unsettled.groupBy(*gcols, "_run").agg(F.count("*").alias("_n"))
+    long_runs = settled(sizes.filter(F.col("_n") > rows_per_chunk).drop("_n").withColumn("_name", F.monotonically_increasing_id()))
+    values = keyed.filter("_settled").select(*gcols, "_chunk", "_blk", F.col("_mean").alias("_value"))
+    short = unsettled
+    if not long_runs.isEmpty():
+        run = [*gcols, "_run"]
+        short = unsettled.join(long_runs, run, "left_anti")
+        long = unsettled.join(long_runs, run).withColumn("_run", F.col("_name").cast("string"))
+        pooled = pool_long_runs(long.select("_run", "_chunk", "_blk", "_bw", "_bs", "_mean"), pav_blocks, rows_per_chunk)
+        names = long_runs.select(*gcols, F.col("_name").cast("string").alias("_run"))
+        values = values.unionByName(pooled.join(names, "_run").select(*gcols, "_chunk", "_blk", "_value"))
+    values = values.unionByName(short.groupBy(*gcols, "_run").applyInPandas(merge_run, merge_schema))
 
     fitted = (
         local.join(values, [*gcols, "_chunk", "_blk"])
