@@ -20,6 +20,7 @@ summed per group.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 
@@ -32,6 +33,8 @@ from pyspark.sql import types as T
 
 from slopekit.session import settled, small_side
 
+log = logging.getLogger(__name__)
+
 DEFAULT_ITERATIONS = 30
 DEFAULT_STEP = 0.85
 TOLERANCE = 0.001
@@ -260,16 +263,26 @@ def dot(weights: Sequence[float] | Column, features: Column, width: int) -> Colu
     return total
 
 
+def require_finite(weights: Sequence[float]) -> None:
+    """Fail when a fit has diverged so far that its weights are no numbers."""
+    if not np.isfinite(weights).all():
+        raise ArithmeticError("gradient descent ended in weights that are not finite; scale the features or lower the step")
+
+
 def fit_weights(df: DataFrame, features: str = "features", label: str = "label", width: int = 10,
                 iterations: int = DEFAULT_ITERATIONS, step: float = DEFAULT_STEP):
     """Fit one model over all of ``df``; return ``(weights, iterations)``.
 
-    Only the fitted weights (``width`` doubles) come back to the driver.
+    Only the fitted weights (``width`` doubles) come back to the driver. Weights
+    that are not finite are an error; a loss above its start is logged.
     """
     fit = fit_from_moments(moments(df, features, label, width), width, iterations, step)
-    row = fit.select("weights", "iterations", "n").first()
+    row = fit.select("weights", "iterations", "n", "initial_loss", "final_loss").first()
     if row is None or row["n"] == 0:
         raise ValueError("cannot fit a linear model on an empty training set")
+    require_finite(row["weights"])
+    if row["final_loss"] > row["initial_loss"]:
+        log.warning("gradient descent diverged: loss %s after %s", row["final_loss"], row["initial_loss"])
     return list(row["weights"]), int(row["iterations"])
 
 

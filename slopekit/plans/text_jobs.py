@@ -13,7 +13,6 @@ are produced.
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from slopekit.functions.parse import rejected_rows, valid_rows, with_parsed_observations, with_parsed_points
 from slopekit.functions.split import hash_bucket, is_test
 from slopekit.operators.isotonic import knots
-from slopekit.operators.linear import DEFAULT_ITERATIONS, DEFAULT_STEP, dot, fit_from_moments, fit_weights, moments, mse
+from slopekit.operators.linear import DEFAULT_ITERATIONS, DEFAULT_STEP, dot, fit_from_moments, fit_weights, moments, mse, require_finite
 from slopekit.plans.inputs import SEED, TEST_FRACTION, WIDTH, parsed_observation_lines, parsed_point_lines, \
     run_folder, split_lines
 from slopekit.plans.monotone_queries import fit_and_score
@@ -295,8 +294,7 @@ def linear_job_from_text_folder(spark: SparkSession, input_path: str, model_path
         fit = fit_from_moments(moments(valid.filter(~F.col("is_test")), width=WIDTH), WIDTH, iterations, step).first()
         if not fit["n"]:
             raise ValueError("cannot fit a linear model on an empty training set")
-        if not all(map(math.isfinite, fit["weights"])):
-            raise ArithmeticError("gradient descent ended in weights that are not finite; scale the features or lower the step")
+        require_finite(fit["weights"])
         diverged = fit["final_loss"] > fit["initial_loss"]
         if diverged:
             log.warning("gradient descent diverged: loss %s after %s", fit["final_loss"], fit["initial_loss"])
