@@ -137,12 +137,6 @@ def _full_gram(sxx: Sequence[float], width: int) -> np.ndarray:
     return g + np.triu(g, 1).T
 
 
-def squared_error(weights: np.ndarray, sxx: Sequence[float], sxy: Sequence[float], syy: float, n: int) -> float:
-    """Mean squared error of ``weights`` on the rows that the moments describe."""
-    total = weights @ _full_gram(sxx, len(weights)) @ weights - 2.0 * (weights @ np.asarray(sxy, dtype=np.float64)) + syy
-    return max(float(total), 0.0) / int(n) if np.isfinite(total) else float(total)
-
-
 def descend(sxx, sxy, syy, n, width, iterations=DEFAULT_ITERATIONS, step=DEFAULT_STEP,
             start=None, start_t=0):
     """Run the schedule on moments; return (w, last_t, history).

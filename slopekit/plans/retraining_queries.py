@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ from slopekit.functions.parse import valid_rows, with_parsed_points
 from slopekit.functions.validity import point_usable
 from slopekit.operators.catalog import latest_linear_models, score_isotonic_catalog, validate_models
 from slopekit.operators.curve import score_on_segments
+from slopekit.operators.factors import error_factors, factor_errors, factor_moments
 from slopekit.operators.isotonic import monotone_fit, segments_from_fit
-from slopekit.operators.linear import descend, dot, fit_weights, moments, mse, squared_error
+from slopekit.operators.linear import descend, dot, fit_weights, mse
 from slopekit.operators.running import running_sum
 from slopekit.plans.catalog_queries import utc_month
 from slopekit.plans.inputs import POINT_COLUMNS, WIDTH, run_folder, split_points, usable_current_observations, usable_current_points
@@ -23,16 +25,23 @@ from slopekit.session import settled, small_side
 from slopekit.sources.models import load_linear_model, path_exists, save_linear_model
 from slopekit.sources.tables import read_table
 
+# Errors closer than this share of their size are ties.
+TIED = 1e-9
+MODELS_AT_ONCE = 4096
+
 
 def _backtest(months: pa.Table) -> pa.Table:
     """Fit on all months before each month and measure the error in it."""
     months = months.sort_by("month")
-    xx, xy = (np.array(months[c].to_pylist()) for c in ("sxx", "sxy"))
-    yy, n = (months[c].to_numpy() for c in ("syy", "n"))
+    n = months["n"].to_numpy()
+    factors = [np.reshape(f, (WIDTH + 1, WIDTH + 1)) for f in months["factor"].to_pylist()]
     trained, error = np.cumsum(n) - n, []
+    xx, xy, yy = factor_moments(factors[0])
     for i in range(1, len(n)):
-        weights, _, _ = descend(xx[:i].sum(axis=0), xy[:i].sum(axis=0), yy[:i].sum(), trained[i], WIDTH)
-        error.append(squared_error(weights, xx[i], xy[i], yy[i], n[i]))
+        weights, _, _ = descend(xx, xy, yy, trained[i], WIDTH)
+        error.append(factor_errors(factors[i], weights[None], n[i])[0])
+        more = factor_moments(factors[i])
+        xx, xy, yy = xx + more[0], xy + more[1], yy + more[2]
     tested = months.slice(1)
     return pa.table([tested["scheme_id"], tested["month"], pa.array(trained[1:]), tested["n"], pa.array(error, pa.float64())],
                     names=["scheme_id", "month", "n_train", "n_test", "mse"])
@@ -41,11 +50,11 @@ def _backtest(months: pa.Table) -> pa.Table:
 def walk_forward_backtest_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
     """For each scheme and UTC month: error of a linear fit on everything measured before that month.
 
-    The points are read once, for the moments of each scheme and month; both
-    the fits and their errors follow from those.
+    The points are read once, for one factor of each scheme and month; both the
+    fits and their errors follow from those.
     """
     points = usable_current_points(spark, folder).withColumn("month", utc_month("as_of"))
-    monthly = moments(points, width=WIDTH, groups=["scheme_id", "month"])
+    monthly = error_factors(points, ["scheme_id", "month"], width=WIDTH)
     return monthly.groupBy("scheme_id").applyInArrow(_backtest, "scheme_id bigint, month date, n_train bigint, n_test bigint, mse double")
 
 
@@ -112,16 +121,14 @@ def scheme_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _refit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare saved weights with a new fit, from moments whose last feature is the constant 1."""
-    inner = np.triu_indices(WIDTH + 1)[1] < WIDTH
+    """Compare saved weights with a new fit, from factors whose last feature is the constant 1."""
     for batch in batches:
         found = []
         for r in batch.to_pylist():
-            moment = np.array(r["sxx"]), np.array(r["sxy"])
-            weights, _, _ = descend(moment[0][inner], moment[1][:WIDTH], r["syy"], r["n"], WIDTH)
-            gap = float(np.abs(weights - r["weights"]).max())
-            saved = squared_error(np.array([*r["weights"], r["intercept"]]), *moment, r["syy"], r["n"])
-            found.append((gap, saved, squared_error(np.append(weights, 0.0), *moment, r["syy"], r["n"])))
+            factor = np.reshape(r["factor"], (WIDTH + 2, WIDTH + 2))
+            weights, _, _ = descend(*factor_moments(np.delete(factor, WIDTH, axis=1)), r["n"], WIDTH)
+            both = np.array([[*r["weights"], r["intercept"]], [*weights, 0.0]])
+            found.append((float(np.abs(weights - r["weights"]).max()), *factor_errors(factor, both, r["n"])))
         columns = zip(*found, strict=True) if found else ([], [], [])
         names = ["model_id", "scheme_id", "saved_at", "n"]
         yield pa.RecordBatch.from_arrays(
@@ -133,7 +140,7 @@ def saved_model_reproduction_audit(spark: SparkSession, folder: str) -> DataFram
 
     A delivery is known from its ``updated_at`` until the point's next one, so
     each model's training points are those known at its ``saved_at``. They are
-    only summed up to moments, which give the new fit and both errors.
+    only reduced to factors, which give the new fit and both errors.
     """
     models = validate_models(read_table(spark, folder, "model_catalog"), read_table(spark, folder, "isotonic_knots"), WIDTH)
     models = models.where("valid AND kind = 'linear'").select("scheme_id", "model_id", "saved_at", "weights", "intercept")
@@ -143,11 +150,65 @@ def saved_model_reproduction_audit(spark: SparkSession, folder: str) -> DataFram
     saved = small_side(models.select("scheme_id", "model_id", "saved_at"))
     at_save = usable.join(saved, "scheme_id").where("updated_at <= saved_at AND (until IS NULL OR saved_at < until)")
     rows = at_save.select("model_id", "label", F.concat("features", F.array(F.lit(1.0))).alias("features"))
-    summed = moments(rows, width=WIDTH + 1, groups=["model_id"]).join(models, "model_id")
-    return summed.mapInArrow(
+    reduced = error_factors(rows, ["model_id"], width=WIDTH + 1).join(models, "model_id")
+    return reduced.mapInArrow(
         _refit, "model_id bigint, scheme_id bigint, saved_at timestamp, n bigint, max_weight_gap double, mse_saved double, mse_refit double")
 
 
+def _try_models(models_at: int) -> Callable:
+    """Errors of a block of models on each scheme: its own model's, the least, and all models within rounding of that."""
+
+    def tried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for r in batch.to_pylist():
+                ids, weights = np.array([m["model_id"] for m in r["models"] or []]), np.array([m["weights"] for m in r["models"] or []])
+                if not len(ids):
+                    found.append((None, None, None))
+                    continue
+                errors = np.nan_to_num(factor_errors(np.reshape(r["factor"], (models_at + 1, models_at + 1)), weights, r["n"]), nan=np.inf, posinf=np.inf)
+                own = errors[ids == r["own_model_id"]]
+                best = np.flatnonzero(errors <= (1 + TIED) * errors.min())
+                found.append((own[0] if len(own) else None, errors.min(), [{"mse": errors[i], "model_id": ids[i]} for i in best]))
+            kinds = [pa.float64(), pa.float64(), pa.list_(pa.struct([("mse", pa.float64()), ("model_id", pa.int64())]))]
+            columns = [pa.array(c, k) for c, k in zip(zip(*found, strict=True) if found else [()] * 3, kinds, strict=True)]
+            names = ["scheme_id", "n", "own_model_id"]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), *columns], names=[*names, "own_mse", "least", "best"])
+
+    return tried
+
+
+def borrowed_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """For each scheme, whose saved linear model predicts its points best: its own or another scheme's.
+
+    The points are read once, for one factor of each scheme, on which every
+    scheme's model in force is tried; models come in blocks, so neither side is
+    ever whole in one task. Within 1e-9 of the least error the scheme's own model
+    wins, then the smallest ``model_id``.
+    """
+    models = latest_linear_models(read_table(spark, folder, "model_catalog"), read_table(spark, folder, "isotonic_knots"), WIDTH)
+    models = settled(models.select("scheme_id", "model_id", F.concat("weights", F.array("intercept")).alias("weights")))
+    blocks = max(1, math.ceil(models.count() / MODELS_AT_ONCE))
+    dealt = models.groupBy(F.pmod(F.xxhash64("model_id"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("model_id", "weights")).alias("models"))
+
+    points = usable_current_points(spark, folder).select("scheme_id", "label", F.concat("features", F.array(F.lit(1.0))).alias("features"))
+    factors = error_factors(points, ["scheme_id"], width=WIDTH + 1)
+    factors = factors.join(models.select("scheme_id", F.col("model_id").alias("own_model_id")), "scheme_id", "left")
+    spread = factors.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    tried = spread.join(dealt, "block", "left").drop("block").mapInArrow(
+        _try_models(WIDTH + 1),
+        "scheme_id bigint, n bigint, own_model_id bigint, own_mse double, least double, best array<struct<mse: double, model_id: bigint>>")
+    whole = tried.groupBy("scheme_id", "n", "own_model_id").agg(
+        F.max("own_mse").alias("own_mse"), F.min("least").alias("least"), F.flatten(F.collect_list("best")).alias("best"))
+    tied = F.filter("best", lambda m: m["mse"] <= (1 + TIED) * F.col("least"))
+    own = F.filter(tied, lambda m: m["model_id"] == F.col("own_model_id"))
+    first = F.array_min(F.transform(tied, lambda m: F.struct(m["model_id"].alias("model_id"), m["mse"].alias("mse"))))
+    chosen = F.when(F.size(own) > 0, F.struct(F.col("own_model_id").alias("model_id"), F.col("own_mse").alias("mse"))).otherwise(first)
+    return whole.withColumn("chosen", chosen).select(
+        "scheme_id", "n", "own_model_id", "own_mse", F.col("chosen.model_id").alias("best_model_id"), F.col("chosen.mse").alias("best_mse"))
+
+
 def score_landings(spark: SparkSession, lines: DataFrame, model_path: str, output_path: str) -> DataFrame:
     """Score parsed lines with the model saved at ``model_path`` and write them as a table.
 

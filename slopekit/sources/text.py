@@ -1,18 +1,19 @@
 """Landed text files as a line table: file path, line number, line.
 
-Each file is read whole (``wholetext``) so line numbers are exact no matter
-how a cluster would split a large file; the lines are then cut with
-``split``/``posexplode`` in the JVM. Landed batch files are small compared
-with executor memory, which this relies on. The folder tree is read with
+Large files are read by several tasks, each from a block of its own. Lines are
+numbered within their block; the blocks' line counts, one row for each block, then
+give every block the number of lines before it. The folder tree is read with
 recursive lookup, so ``key=value`` folder names stay part of the path and are
 not turned into partition columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slopekit.session import small_side
+
 
 def _root_uri(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -29,17 +30,20 @@ def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
     byte for byte (no trimming, no carriage-return handling).
     """
     base = _root_uri(spark, root)
-    files = (
-        spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_uri"), F.split(F.col("value"), "\n", -1).alias("_lines"))
-    )
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    # A block's lines follow each other in one partition, and so do their ids.
+    lines = text.select(
+        F.col("_metadata.file_path").alias("_uri"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), "value")
+    blocks = lines.groupBy("_uri", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_uri").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    numbered = lines.join(small_side(blocks.select("_uri", "_start", (before - F.col("_first") + 1).alias("_shift"))), ["_uri", "_start"])
     # Drop the scheme and authority, then the root folder itself.
-    path_only = F.regexp_replace(F.col("_uri"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(F.col("_uri"), F.lit("+"), F.lit("%2B")))
+    path_only = F.regexp_replace(decoded, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
     rel = F.regexp_replace(path_only, "^\\Q" + base + "/\\E", "")
-    lines = files.select(rel.alias("file_path"), F.size("_lines").alias("_n"),
-                         F.posexplode("_lines").alias("_pos", "value"))
-    return lines.filter((F.col("_pos") < F.col("_n") - 1) | (F.col("value") != "")).select(
-        "file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
+    return numbered.select(rel.alias("file_path"), (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "value")
 
 
 def write_line_table(lines: DataFrame, path: str) -> None:

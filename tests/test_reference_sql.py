@@ -10,7 +10,7 @@ from slopekit.plans.reference_sql import load_reference_sql
 from tests.compare import assert_same, duck_result
 
 MODULES = ["slopekit.plans.linear_queries", "slopekit.plans.monotone_queries", "slopekit.plans.text_jobs",
-           "slopekit.plans.catalog_queries", "slopekit.plans.retraining_queries"]
+           "slopekit.plans.catalog_queries", "slopekit.plans.retraining_queries", "slopekit.plans.landing_jobs"]
 
 
 def _query(name: str):
