@@ -318,9 +318,8 @@ def publish_scheme_models(spark: SparkSession, folder: str, models_root: str | N
     import json
     import uuid
 
-    from slopekit.sources.models import (
-        is_complete_model, linear_metadata, linear_models_frame, path_exists, save_models,
-    )
+    from slopekit.sources.model_folders import save_model_folders
+    from slopekit.sources.models import linear_metadata, linear_models_frame
 
     run = run_folder(spark, "publish")
     models_root = models_root or f"{run}/models"
@@ -333,15 +332,8 @@ def publish_scheme_models(spark: SparkSession, folder: str, models_root: str | N
     table = settled(fits.join(small_side(schemes), "scheme_id").select(
         "scheme_id", "scheme_code", "n", "weights", F.lit(0.0).alias("intercept"), F.lit(meta).alias("metadata"),
         path.alias("model_path")))
-    missing = []
-    for r in table.select("model_path").collect():
-        if not path_exists(spark, r["model_path"]):
-            missing.append(r["model_path"])
-        elif not is_complete_model(spark, r["model_path"]):
-            raise RuntimeError(f"incomplete model folder left by another writer: {r['model_path']}")
-    if missing:
-        save_models(spark, linear_models_frame(table.filter(F.col("model_path").isin(missing))), models_root, "model_path",
-                    ["weights", "intercept"], {p: linear_metadata(WIDTH) for p in missing})
+    rows = linear_models_frame(table).select("model_path", "weights", "intercept")
+    save_model_folders(rows, table.select("model_path", "metadata"), models_root, skip_existing=True)
     entries = table.select(
         F.xxhash64("model_path").alias("model_id"), "scheme_id", F.lit("linear").alias("kind"), "model_path", "metadata",
         "weights", "intercept", F.current_timestamp().alias("saved_at"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopekit.operators.catalog import FORMAT_VERSION, ISOTONIC_CLASS, LINEAR_CLASS
+from slopekit.sources.model_folders import save_model_folders
 
 
 class PathExistsError(FileExistsError):
@@ -134,47 +135,17 @@ def save_isotonic_model(spark: SparkSession, path: str, knots: DataFrame, isoton
 
 def save_models(spark: SparkSession, models: DataFrame, root: str, path_col: str, data_cols: list[str],
                 metadata: dict[str, dict]) -> list[str]:
-    """Save many models in one Spark job, each in the standard two-folder layout.
+    """Save many models at once, each in the standard two-folder layout.
 
     ``models`` holds the data rows of every model (one row per linear model,
     one row per knot for monotone models) with the target folder in
-    ``path_col``; ``metadata`` maps each target folder to its metadata. The
-    data of all models is written by one partitioned write into a staging
-    folder under ``root``; each partition is then moved to ``<model>/data``
-    next to its metadata line, and each finished model folder is renamed into
-    place. Existing targets are refused before anything is written.
+    ``path_col``; ``metadata`` maps each target folder to its metadata.
+    Existing targets are refused before anything is written.
     """
-    import hashlib
-
-    paths = sorted(metadata)
-    for p in paths:
-        refuse_existing(spark, p)
-    stage = _staging(f"{root.rstrip('/')}/models")
-    key = {p: hashlib.sha1(p.encode("utf-8")).hexdigest() for p in paths}
-    keys = spark.createDataFrame([(p, k, json.dumps(metadata[p], separators=(",", ":"))) for p, k in key.items()],
-                                 f"{path_col} string, _model string, value string")
-    keys = F.broadcast(keys)
-    (models.join(keys.select(path_col, "_model"), path_col).select("_model", *data_cols)
-     .write.partitionBy("_model").parquet(f"{stage}/data"))
-    keys.select("_model", "value").write.partitionBy("_model").text(f"{stage}/metadata")
-    fs, _ = _fs(spark, stage)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path
-    for p in paths:
-        one = f"{stage}/m-{key[p]}"
-        fs.mkdirs(path(one))
-        fs.rename(path(f"{stage}/metadata/_model={key[p]}"), path(f"{one}/metadata"))
-        data = path(f"{stage}/data/_model={key[p]}")
-        if fs.exists(data):
-            fs.rename(data, path(f"{one}/data"))
-        else:
-            fs.mkdirs(path(f"{one}/data"))
-        for half in ("metadata", "data"):  # a partitioned write marks only its root as finished
-            fs.create(path(f"{one}/{half}/_SUCCESS")).close()
-        fs.mkdirs(path(p).getParent())
-        if not fs.rename(path(one), path(p)):
-            raise PathExistsError(f"could not move a model into place: {p}")
-    return paths
+    lines = [(path, json.dumps(meta, separators=(",", ":"))) for path, meta in metadata.items()]
+    targets = spark.createDataFrame(lines, "model_path string, metadata string")
+    save_model_folders(models.select(F.col(path_col).alias("model_path"), *data_cols), targets, root)
+    return sorted(metadata)
 
 
 def linear_models_frame(rows: DataFrame, path_col: str = "model_path") -> DataFrame:
