@@ -41,6 +41,22 @@ def test_scoring_clamps_and_interpolates(spark):
     assert [p for _, p in got] == [1.0, 2.0, 3.0, 4.5, 6.0]
 
 
+def test_long_curves_are_merged_with_the_rows(spark):
+    rng = np.random.default_rng(8)
+    knots_of = {g: np.unique(np.round(rng.random(n) ** 9, 6)) for g, n in (("a", 200), ("b", 3), ("c", 1))}
+    values = {g: np.sort(rng.random(len(k))) for g, k in knots_of.items()}
+    kn = spark.createDataFrame([(g, float(b), float(p)) for g in knots_of for b, p in zip(knots_of[g], values[g])], "g string, boundary double, prediction double")
+    rows = [(g, float(x), i) for i, (g, x) in enumerate((g, x) for g in "abcd" for x in [-1.0, 2.0, *rng.random(60) ** 9, *knots_of.get(g, [])])]
+    df = spark.createDataFrame(rows, "g string, x double, i int").repartition(4)
+    segments = segments_from_knots(kn, ["g"])
+    want = {i: np.interp(x, knots_of[g], values[g]) for g, x, i in rows if g != "d"}
+    for longest in (1, 1000):
+        scored = score_on_segments(df, segments, ["g"], "x", longest=longest)
+        assert scored.columns == ["g", "x", "i", "prediction"]
+        got = {r["i"]: r["prediction"] for r in scored.collect()}
+        assert got == pytest.approx(want, abs=1e-12)
+
+
 def test_single_knot_curve_scores_constant(spark):
     kn = spark.createDataFrame([(7, 2.0, 5.0)], "model_id int, boundary double, prediction double")
     q = spark.createDataFrame([(7, x) for x in [-1.0, 2.0, 10.0]], "model_id int, x double")
