@@ -16,7 +16,7 @@ from slopekit.operators.catalog import latest_linear_models, score_isotonic_cata
 from slopekit.operators.curve import score_on_segments
 from slopekit.operators.factors import error_factors, factor_errors, factor_moments
 from slopekit.operators.isotonic import monotone_fit, segments_from_fit
-from slopekit.operators.linear import descend, dot, fit_weights, mse
+from slopekit.operators.linear import descend, dot, fit_by_group, fit_weights, mse, score_by_group
 from slopekit.operators.running import running_sum
 from slopekit.plans.catalog_queries import utc_month
 from slopekit.plans.inputs import POINT_COLUMNS, WIDTH, run_folder, split_points, usable_current_observations, usable_current_points
@@ -209,6 +209,46 @@ def borrowed_model_selection(spark: SparkSession, folder: str) -> DataFrame:
         "scheme_id", "n", "own_model_id", "own_mse", F.col("chosen.model_id").alias("best_model_id"), F.col("chosen.mse").alias("best_mse"))
 
 
+def prediction_intervals(points: DataFrame, bounds_path: str, coverage: tuple[int, int] = (9, 10)) -> DataFrame:
+    """Half the width of each scheme's prediction range, and how many held-out points it covers.
+
+    ``points`` has ``bucket``, a seeded share in [0, 1): a tenth is held out, the next
+    tenth calibrates, and the rest trains the scheme's linear model. The half width is
+    the calibration error whose rank leaves ``coverage`` below it; with too few
+    calibration points there is none. Every held-out point's prediction is written
+    to ``bounds_path`` with its lower and upper bound.
+    """
+    part = F.when(F.col("bucket") < 0.1, "test").when(F.col("bucket") < 0.2, "calibration").otherwise("train")
+    points = settled(points.select("scheme_id", "point_id", "label", "features", part.alias("part")))
+    models = settled(fit_by_group(points.where("part = 'train'"), ["scheme_id"], width=WIDTH).select("scheme_id", F.col("n").alias("n_train"), "weights"))
+    scored = settled(score_by_group(points.where("part != 'train'"), models, ["scheme_id"]).withColumn("error", F.abs(F.col("prediction") - F.col("label"))))
+
+    # Errors are ranked over ranges of values, so a scheme of any size spans many tasks.
+    errors = scored.where("part = 'calibration'").groupBy("scheme_id", "error").agg(F.count("*").alias("n"))
+    ranked = running_sum(errors, ["scheme_id"], ["error"], {"rank": F.col("n")})
+    sizes = errors.groupBy("scheme_id").agg(F.sum("n").alias("n_calibration"))
+    share, whole = coverage
+    wanted = F.ceil(F.lit(share) * (F.col("n_calibration") + 1) / F.lit(whole))
+    widths = ranked.join(small_side(sizes), "scheme_id").groupBy("scheme_id", "n_calibration").agg(
+        F.min(F.when(F.col("rank") >= wanted, F.col("error"))).alias("half_width"))
+    ranges = settled(models.drop("weights").join(widths, "scheme_id", "left"))
+
+    tested = scored.where("part = 'test'").join(small_side(ranges.select("scheme_id", "half_width")), "scheme_id")
+    half = F.col("half_width")
+    write_new_table(tested.select("scheme_id", "point_id", "prediction", (F.col("prediction") - half).alias("lower"), (F.col("prediction") + half).alias("upper")), bounds_path)
+    covered = tested.groupBy("scheme_id").agg(F.count("*").alias("n_test"), F.count_if(F.col("error") <= half).alias("covered"))
+    none = F.lit(0).cast("long")
+    return ranges.join(covered, "scheme_id", "left").select(
+        "scheme_id", "n_train", F.coalesce("n_calibration", none).alias("n_calibration"), F.coalesce("n_test", none).alias("n_test"), "half_width",
+        F.when(half.isNotNull(), F.coalesce("covered", none)).alias("n_covered"))
+
+
+def prediction_intervals_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
+    """A range for each scheme's risk predictions that should hold nine times in ten, checked on held-out points."""
+    points = split_points(usable_current_points(spark, folder))
+    return prediction_intervals(points, f"{run_folder(spark, 'prediction-intervals')}/bounds")
+
+
 def score_landings(spark: SparkSession, lines: DataFrame, model_path: str, output_path: str) -> DataFrame:
     """Score parsed lines with the model saved at ``model_path`` and write them as a table.
 

@@ -71,6 +71,12 @@ def move_aside(spark: SparkSession, path: str) -> str:
     return aside
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     """Fail before any work when ``path`` is already taken."""
     if path_exists(spark, path):

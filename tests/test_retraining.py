@@ -12,7 +12,7 @@ import pytest
 from slopekit.plans.catalog_queries import model_catalog_validation
 from slopekit.plans.inputs import split_points, usable_current_points
 from slopekit.plans.retraining_queries import (
-    monotone_driver_selection_by_scheme, saved_model_reproduction_audit, score_new_landings_with_saved_model, walk_forward_backtest_by_scheme,
+    monotone_driver_selection_by_scheme, prediction_intervals_by_scheme, saved_model_reproduction_audit, score_new_landings_with_saved_model, walk_forward_backtest_by_scheme,
 )
 from slopekit.plans.text_jobs import dedupe_relanded_lines, parse_labeled_points
 
@@ -50,6 +50,22 @@ def test_backtest_never_sees_later_months(spark, sf0001, points):
         assert got[key]["mse"] == pytest.approx(error, rel=1e-8, abs=1e-12)
 
 
+def test_intervals_cover_what_they_should(spark, sf0001, points):
+    got = {r["scheme_id"]: r for r in prediction_intervals_by_scheme(spark, sf0001).collect()}
+    for scheme, rows in points.items():
+        x, y, u = (np.array([r[c] for r in rows]) for c in ("features", "label", "bucket"))
+        train, test = u >= 0.2, u < 0.1
+        error = np.abs(x @ _descend(x[train], y[train]) - y)
+        ranked = np.sort(error[~train & ~test])
+        rank = -(-9 * (len(ranked) + 1) // 10)
+        width = ranked[rank - 1] if rank <= len(ranked) else None
+        row = got.pop(scheme)
+        assert (row["n_train"], row["n_calibration"], row["n_test"]) == (train.sum(), len(ranked), test.sum())
+        assert row["half_width"] == (None if width is None else pytest.approx(width, rel=1e-9))
+        assert row["n_covered"] == (None if width is None else (error[test] <= width * (1 + 1e-12)).sum())
+    assert not got
+
+
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[float]]:
     """The non-decreasing fit: at each value, the greatest over starts of the least mean over ends."""
     values, at = np.unique(x, return_inverse=True)
