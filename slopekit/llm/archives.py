@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import logging
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 
 from slopekit.llm.tables import settled
 
+log = logging.getLogger(__name__)
+
 _ARC_FIELDS = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
-_CAPTURE = "record_id string, url string, ip string, captured_at string, mime string, http_header binary, payload binary, digest string"
+_HEADER = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:\S* \S+ \d{8,14} (?:[^\n]* )?\d+\r?$", re.MULTILINE)
+_CAPTURE = "record_id string, url string, ip string, captured_at string, mime string, http_header binary, payload binary, digest string, skipped bigint"
 _RECORD = (
     "record_id string, record_type string, refers_to string, url string, captured_at string, payload_digest string, "
     "payload_bytes bigint, http_header binary, payload binary"
@@ -46,19 +51,39 @@ def _http(body: bytes) -> tuple[bytes, bytes]:
     return (body[:end], body[end:]) if end > 3 else (b"", body)
 
 
-def arc_captures(content: bytes, name: str) -> Iterator[dict]:
-    """The captures in one ARC file; a record that its length would carry past the end is left out."""
-    fields, at = _ARC_FIELDS, 0
+def _arc_records(content: bytes) -> Iterator[tuple[int, int, list[str], bytes]]:
+    """Start, bytes skipped before it, header values and body of every sound record."""
+    at = skipped = 0
     while at < len(content):
         if content[at] in b"\r\n":  # records are divided by an empty line
             at += 1
             continue
         end = content.find(b"\n", at)
         values = content[at : end if end >= 0 else len(content)].decode("latin-1").strip().split(" ")
-        if end < 0 or not values[-1].isdigit() or end + 1 + int(values[-1]) > len(content):
-            return
-        body = content[end + 1 : end + 1 + int(values[-1])]
-        if values[0].startswith("filedesc:"):
+        if end >= 0 and values[-1].isdecimal() and end + 1 + int(values[-1]) <= len(content):
+            body = content[end + 1 : end + 1 + int(values[-1])]
+            yield at, skipped, values, body
+            at, skipped = end + 1 + len(body), 0
+        else:  # go on at the next line that looks like a header
+            found = _HEADER.search(content, end + 1) if end >= 0 else None
+            after = found.start() if found else len(content)
+            at, skipped = after, skipped + after - at
+    if skipped:
+        yield at, skipped, [], b""
+
+
+def arc_captures(content: bytes, name: str) -> Iterator[dict]:
+    """The captures in one ARC file.
+
+    Where a header line is damaged, or its length runs past the end, reading goes on
+    at the next line that looks like a header. ``skipped`` counts the bytes left out
+    before a capture; what is left out after the last one is logged.
+    """
+    fields = _ARC_FIELDS
+    for at, skipped, values, body in _arc_records(content):
+        if not values:
+            log.warning("%s: the last %d bytes hold no whole record", name, skipped)
+        elif values[0].startswith("filedesc:"):
             lines = body.decode("latin-1").splitlines()
             fields = lines[1].split(" ") if len(lines) > 1 else _ARC_FIELDS
         else:
@@ -74,8 +99,8 @@ def arc_captures(content: bytes, name: str) -> Iterator[dict]:
                 "http_header": header,
                 "payload": payload,
                 "digest": base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                "skipped": skipped,
             }
-        at = end + 1 + int(values[-1])
 
 
 def _in_batches(rows: Iterator[dict], schema: pa.Schema, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:

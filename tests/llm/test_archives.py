@@ -28,6 +28,20 @@ def test_versions_name_their_own_fields():
             assert (row["url"], row["captured_at"], row["payload"]) == ("http://a.example/", "2020-01-02T03:04:05Z", b"<p>\n\n")
 
 
+def test_a_damaged_record_costs_no_other():
+    lines = [(f"http://a.example/{i} 192.0.2.1 20200102030405 text/html", b"HTTP/1.0 200 OK\r\n\r\nline\nbody %d\n" % i) for i in range(5)]
+    sound = _arc("1", V1, lines)
+    header = b"http://a.example/%d 192.0.2.1 20200102030405 text/html %d\n"
+    size = len(lines[0][1])
+    for damage in (b"http://a.example/%d garbled\n" % 2, header % (2, 10**9), (header % (2, size))[:-4] + b"\xff\n"):
+        broken = sound.replace(header % (2, size), damage)
+        rows = list(arc_captures(broken, "x"))
+        assert [r["url"][-1] for r in rows] == ["0", "1", "3", "4"]
+        assert [r["skipped"] > 0 for r in rows] == [False, False, True, False]
+    cut = list(arc_captures(sound[:-9], "x"))
+    assert [r["url"][-1] for r in cut] == ["0", "1", "2", "3"]
+
+
 def test_round_trip_keeps_payloads_and_links_copies(spark, scratch_dir):
     bodies = [b"same", b"", b"WARC/1.0\r\n\r\n\r\n\r\n\xff", b"same", b"", b"same"]
     lines = [(f"http://a.example/{i} 192.0.2.1 2020010100000{i} text/html", b"HTTP/1.0 200 OK\r\n\r\n" + b) for i, b in enumerate(bodies)]
