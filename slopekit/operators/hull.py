@@ -75,10 +75,10 @@ def _slopes(quantiles: np.ndarray) -> np.ndarray:
 def _split(parts: DataFrame, slopes: DataFrame) -> DataFrame:
     """Split the parts that have quantiles where the minorant touches their slopes."""
 
-    def least(chunk: pd.DataFrame) -> pd.DataFrame:
+    def least(chunk: pd.DataFrame, quantiles: pd.DataFrame) -> pd.DataFrame:
         """The chunk's least value of sum - t * weight for each slope t, and its value at the chunk's end."""
         chunk = chunk.sort_values("_blk")
-        t = _slopes(chunk["_q"].iloc[0])
+        t = _slopes(quantiles["_q"].iloc[0])
         weights, sums = (np.r_[0.0, chunk[c].to_numpy().cumsum()] for c in ("_bw", "_bs"))
         at = np.searchsorted(chunk["_mean"].to_numpy(), t)
         return pd.DataFrame({
@@ -93,7 +93,10 @@ def _split(parts: DataFrame, slopes: DataFrame) -> DataFrame:
         chunk = part["_chunk"].to_numpy()[(ends.cumsum(axis=0) - ends + lows).argmin(axis=0)]
         return pd.DataFrame({"_part": part["_part"].iloc[:1].array, "_t": part["_t"].iloc[:1].array, "_c": [np.maximum.accumulate(chunk)]})
 
-    ends = parts.join(slopes, "_part").groupBy("_part", "_chunk").applyInPandas(
+    place = ["_part", "_chunk"]
+    asked = parts.select(place).distinct().join(slopes, "_part").select(F.col("_part").alias("_p"), F.col("_chunk").alias("_c"), "_q")
+    blocks = parts.join(slopes.select("_part"), "_part", "left_semi").select(*place, "_blk", "_bw", "_bs", "_mean")
+    ends = blocks.groupBy(place).cogroup(asked.groupBy("_p", "_c")).applyInPandas(
         least, "_part string, _chunk int, _t array<double>, _least array<double>, _end array<double>"
     )
     cuts = ends.groupBy("_part").applyInPandas(touching, "_part string, _t array<double>, _c array<int>")
