@@ -3,8 +3,9 @@
 Keeping a fixed fraction of all hashes, rather than a fixed number, makes
 fingerprints of very unequal documents comparable: the union of two is the
 fingerprint of both texts together, and the share of a short document's hashes
-that a long one has estimates how much of it the long one contains. Documents
-too short to have FEWEST hashes below the threshold keep their smallest ones.
+that a long one has estimates how much of it the long one contains. The
+threshold is the same for every text. A text with no hash below it keeps its
+smallest one, which tells it from other such texts.
 
 Everything here is made of built-in column functions.
 """
@@ -17,20 +18,21 @@ from pyspark.sql import functions as F
 from slopekit.llm.tables import groups_for
 
 SHINGLE = 5
-FRACTION = 8
-FEWEST = 32
-_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
+#: One in this many hashes is kept. The error of a similarity is about
+#: ``sqrt(FRACTION * s * (1 - s) / n)`` for n shingles in the two texts together.
+FRACTION = 4
+_LOWEST = -(1 << 63)
 THRESHOLD = _LOWEST + (1 << 64) // FRACTION
 RANGE_BYTES = 8 << 20
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a fingerprint: ``hashes``, sorted, and ``below``, the limit under which none is missing.
+    """Add a fingerprint, the sorted array of the distinct shingle hashes it keeps.
 
     Words lie between ASCII white space; fewer than five make one shingle, and
     a text without words, or a null text, has no hashes.
     """
-    words, hashes = f"{name}_words", f"{name}_hashes"
+    words, hashes, kept = f"{name}_words", f"{name}_hashes", f"{name}_kept"
     split = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
     def shingle(word: Column, i: Column) -> Column:
@@ -40,41 +42,41 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     every = F.when(size >= SHINGLE, F.slice(F.transform(words, shingle), 1, F.greatest(size - SHINGLE + 1, F.lit(0)))).when(
         size > 0, F.array(F.xxhash64(F.array_join(words, " ")))
     ).otherwise(F.array().cast("array<bigint>"))
-    kept, smallest = f"{name}_kept", f"{name}_smallest"
-    df = df.withColumn(words, split).withColumn(hashes, F.array_distinct(every)).drop(words)
-    df = df.withColumn(kept, F.filter(hashes, lambda h: h < THRESHOLD))
-    df = df.withColumn(smallest, F.when(F.size(kept) < FEWEST, F.slice(F.array_sort(hashes), 1, FEWEST)))
-    below = (
-        F.when(F.size(kept) >= FEWEST, F.lit(THRESHOLD))
-        .when(F.size(hashes) <= FEWEST, F.lit(_HIGHEST))
-        .otherwise(F.element_at(smallest, -1) + 1)
-    )
-    sketch = F.struct(F.coalesce(smallest, F.array_sort(kept)).alias("hashes"), below.alias("below"))
-    return df.withColumn(name, sketch).drop(hashes, kept, smallest)
-
-
-def _comparable(a: Column, b: Column) -> tuple[Column, Column]:
-    limit = F.least(a["below"], b["below"])
-    return F.filter(a["hashes"], lambda h: h < limit), F.filter(b["hashes"], lambda h: h < limit)
+    df = df.withColumn(words, split).withColumn(hashes, every).drop(words)
+    df = df.withColumn(kept, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < THRESHOLD))))
+    sketch = F.when(F.size(kept) > 0, F.col(kept)).otherwise(F.array_compact(F.array(F.array_min(hashes))))
+    # Filters are not moved below a generator, where they would hash the text again.
+    return df.select("*", F.explode(F.array(sketch)).alias(name)).drop(hashes, kept)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of two fingerprints' texts; 1 if neither has a hash."""
-    left, right = _comparable(a, b)
-    shared = F.size(F.array_intersect(left, right))
-    union = F.size(left) + F.size(right) - shared
+    shared = F.size(F.array_intersect(a, b))
+    union = F.size(a) + F.size(b) - shared
     return F.when(union == 0, F.lit(1.0)).otherwise(shared / union)
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has; 1 if the first has none."""
-    left, right = _comparable(a, b)
-    return F.when(F.size(left) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(left, right)) / F.size(left))
+    """Estimated share of the first text's shingles that the second has.
+
+    It is 1 if the first text has no shingles, and null, for unknown, if it has
+    some but none below the threshold.
+    """
+    share = F.size(F.array_intersect(a, b)) / F.size(a)
+    return F.when(F.size(a) == 0, F.lit(1.0)).when(F.get(a, F.lit(0)) < THRESHOLD, share)
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of all shingles of both texts."""
+    both = F.array_sort(F.array_union(a, b))
+    below = F.filter(both, lambda h: h < THRESHOLD)
+    return F.when(F.size(below) > 0, below).otherwise(F.slice(both, 1, 1))
 
 
 def fingerprint_text(sketch: Column) -> Column:
-    """A fingerprint as text: its hashes, 16 hexadecimal digits each."""
-    return F.array_join(F.transform(sketch["hashes"], lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    """A fingerprint as text: ``FRACTION``, a colon, and its hashes, 16 hexadecimal digits each."""
+    digits = F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 16, "0")))
+    return F.concat(F.lit(f"{FRACTION}:"), F.array_join(digits, ""))
 
 
 def with_next(df: DataFrame, key: str, text: str, columns: list[str], prefix: str = "next_") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slopekit.llm.components import connected_components
 from slopekit.llm.decontaminate import find_benchmark_items
-from slopekit.llm.fingerprints import likeness, with_fingerprint, with_next
+from slopekit.llm.fingerprints import THRESHOLD, containment, likeness, merged, with_fingerprint, with_next
 from slopekit.llm.identifiers import find_identifiers, form_spans, mask_identifiers
 from slopekit.llm.jaccard import near_duplicates
 from slopekit.llm.language import fit_languages, identify_languages
@@ -109,14 +109,39 @@ def test_components_of_a_path(spark):
     assert found == dict.fromkeys(range(40), 0) | {90: 90, 91: 90}
 
 
+def _shingles(text: str | None) -> set[tuple]:
+    w = _words(text)
+    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+
+
 def test_fingerprints_estimate_similarity(spark, docs):
     marked = with_fingerprint(docs, "text", "sketch")
     pairs = marked.select(F.col("text").alias("a"), F.col("sketch").alias("s")).crossJoin(
         marked.select(F.col("text").alias("b"), F.col("sketch").alias("t")))
+    errors = []
     for a, b, near in pairs.select("a", "b", likeness(F.col("s"), F.col("t"))).collect():
-        one, two = ({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in (_words(a), _words(b)))
+        one, two = _shingles(a), _shingles(b)
         exact = len(one & two) / len(one | two) if one | two else 1.0
-        assert abs(near - exact) < 0.3 and (exact < 1 or near == 1)
+        assert exact < 1 or near == 1
+        if len(one | two) >= 60:
+            errors.append(abs(near - exact))
+    assert max(errors) < 0.35 and sum(errors) / len(errors) < 0.02
+
+
+def test_fingerprints_of_unequal_texts(spark):
+    rng = random.Random(11)
+    long, short = _text(rng, 6000), [_text(rng, n) for n in (5, 6, 9, 14, 60, 400)] * 5
+    inside = " ".join(long.split()[1000:1400])
+    rows = [(t, long, 0.0) for t in short] + [(inside, long, 1.0), ("", long, 1.0), (None, long, 1.0)]
+    pairs = spark.createDataFrame(rows, "a string, b string, exact double")
+    pairs = with_fingerprint(with_fingerprint(pairs, "a", "s"), "b", "t")
+    pairs = with_fingerprint(pairs.withColumn("ab", F.concat_ws("\n", F.lit("x y z w v"), "a")), "ab", "u")
+    s, t = F.col("s"), F.col("t")
+    got = pairs.select("a", "exact", containment(s, t).alias("share"), F.size("s").alias("n"), (merged(s, t) == merged(t, s)).alias("same"),
+                       F.size(F.array_except("s", merged(s, F.col("u")))).alias("lost"), (F.get("s", F.lit(0)) < THRESHOLD).alias("known"))
+    for r in got.collect():
+        assert r["share"] == (r["exact"] if r["n"] == 0 or r["known"] else None), r
+        assert r["same"] and (r["lost"] == 0 or not r["known"])
 
 
 def test_next_row_wraps_around(spark, docs, monkeypatch):
