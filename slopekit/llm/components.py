@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopekit.llm.tables import settled
+from slopekit.llm.tables import join_each, settled
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -14,8 +14,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Alternates between hanging the larger neighbours of every node on its
     smallest neighbour and hanging the smaller ones there, which ends with one
     star for each component after about log(n) rounds. Neighbourhoods are only
-    aggregated and joined, never gathered, so a node may have any number of
-    links. Links with a null end and links of a node to itself are ignored.
+    aggregated and joined, never gathered, and nodes with a great share of the
+    links are joined without a shuffle, so a node may have any number of links. Links with a null end and links of a node to itself are ignored.
 
     Returns ``node, component`` for every node with a link to another one.
     """
@@ -34,8 +34,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             )
         seen = state
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
+        large = join_each(both, least, "u", 2 * state[0]).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = join_each(large, least, "u", 2 * state[0]).where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = settled(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())

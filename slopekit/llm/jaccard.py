@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopekit.llm.components import connected_components
-from slopekit.llm.tables import groups_for, settled
+from slopekit.llm.tables import groups_for, join_each, settled
 from slopekit.llm.words import Alphabet, slices, text_words
 
 SHINGLE = 5
@@ -33,6 +33,10 @@ GROUPS = 128
 COMMON = 0.002
 COMMON_KEPT = 500_000
 BUCKET_BYTES = 32 << 20
+#: Documents with one rare shingle, and shingles of documents compared exactly, that one task takes at once.
+CELL_DOCS = 20_000
+BLOCK_SHINGLES = 4_000_000
+REACH = 1 - PERCENT / 100
 LEAF = 32
 
 
@@ -165,15 +169,16 @@ def _profile(common: np.ndarray, rare: bool) -> Callable:
     return profile
 
 
-def _deal(buckets: int) -> Callable:
-    """Send each document's rare shingles to the buckets of their hash range."""
+def _deal(buckets: int, hot: np.ndarray) -> Callable:
+    """Send each document's rare shingles to the buckets of their hash range, the hot ones to all buckets in turn."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.frombuffer(x.as_py(), np.uint64) for x in batch["rarest"]]
             shingles = np.concatenate([*parts, np.empty(0, np.uint64)])
             ids = np.repeat(batch["id"].to_numpy(), [len(p) for p in parts])
-            bucket = ((shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            mixed = np.where(np.isin(shingles, hot), ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), shingles)
+            bucket = ((mixed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             order = np.lexsort((ids, bucket))
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = []
@@ -190,22 +195,38 @@ def _deal(buckets: int) -> Callable:
     return deal
 
 
-def _cells(sent: pa.Table) -> pa.Table:
-    """The distinct sets of documents that share a rare shingle, a row for each document in each."""
-    shingles = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in sent["shingles"]])
-    ids = np.concatenate(
-        [np.repeat(np.frombuffer(d.as_py(), np.int64), np.frombuffer(n.as_py(), np.uint32)) for d, n in zip(sent["docs"], sent["sizes"], strict=True)]
-    )
-    order = np.lexsort((ids, shingles))
-    shingles, ids = shingles[order], ids[order]
-    cuts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1], True])
-    cells: dict[int, np.ndarray] = {}
-    for at in np.flatnonzero(np.diff(cuts) > 1):
-        members = ids[cuts[at] : cuts[at + 1]]
-        mark = members.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        cells[int((mark ^ (mark >> np.uint64(31))).sum(dtype=np.uint64).view(np.int64)) ^ len(members)] = members
-    names = np.repeat(np.array(list(cells), np.int64), [len(m) for m in cells.values()])
-    return pa.table({"cell": names, "id": np.concatenate([*cells.values(), np.empty(0, np.int64)])})
+def _cells(hot: np.ndarray) -> Callable:
+    """The distinct sets of documents that share a rare shingle, a row for each document in each.
+
+    A cell is ``large`` if it is too much for one task. That of a hot shingle,
+    whose documents are in many buckets, is named after the shingle.
+    """
+
+    def cells_of(sent: pa.Table) -> pa.Table:
+        shingles = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in sent["shingles"]])
+        ids = np.concatenate(
+            [np.repeat(np.frombuffer(d.as_py(), np.int64), np.frombuffer(n.as_py(), np.uint32)) for d, n in zip(sent["docs"], sent["sizes"], strict=True)]
+        )
+        order = np.lexsort((ids, shingles))
+        shingles, ids = shingles[order], ids[order]
+        cuts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1], True])
+        spread = np.isin(shingles[cuts[:-1]], hot)
+        cells: dict[int, tuple[bool, np.ndarray]] = {}
+        for at in np.flatnonzero((np.diff(cuts) > 1) | spread):
+            members = ids[cuts[at] : cuts[at + 1]]
+            mark = members.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+            name = int((mark ^ (mark >> np.uint64(31))).sum(dtype=np.uint64).view(np.int64)) ^ len(members)
+            if spread[at]:
+                name = int(shingles[cuts[at]].view(np.int64))
+            cells[name] = (bool(spread[at]) or len(members) > CELL_DOCS, members)
+        lengths = [len(m) for _, m in cells.values()]
+        return pa.table({
+            "cell": np.repeat(np.array(list(cells), np.int64), lengths),
+            "id": np.concatenate([*(m for _, m in cells.values()), np.empty(0, np.int64)]),
+            "large": np.repeat(np.array([x for x, _ in cells.values()], bool), lengths),
+        })
+
+    return cells_of
 
 
 def _candidates(cells: pa.Table) -> pa.Table:
@@ -226,17 +247,17 @@ def _candidates(cells: pa.Table) -> pa.Table:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distance of each text to its component's first text."""
+    """Distance of each text to the first text of its group."""
     for batch in batches:
         far = []
-        for own, first in zip(shingle_sets(batch["text"]), shingle_sets(batch["first"]), strict=True):
+        for own, first in zip(shingle_sets(batch["text"]), shingle_sets(batch["first_text"]), strict=True):
             shared = len(np.intersect1d(own, first, assume_unique=True))
             far.append((len(own) + len(first) - 2 * shared) / (len(own) + len(first) - shared))
-        yield pa.RecordBatch.from_arrays([batch["component"], batch["id"], pa.array(far, pa.float64())], names=["component", "id", "far"])
+        yield pa.RecordBatch.from_arrays([batch["first"], batch["id"], pa.array(far, pa.float64())], names=["first", "id", "far"])
 
 
 def _verify(docs: pa.Table) -> pa.Table:
-    """Exact links that connect the similar documents of one candidate component."""
+    """Exact links that connect the similar documents of one group."""
     docs = docs.sort_by("id")
     ids = docs["id"].to_numpy()
     sets = [s for chunk in [docs["text"].combine_chunks()] for s in shingle_sets(chunk)]
@@ -258,6 +279,50 @@ def _verify(docs: pa.Table) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
 
+def _led(groups: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the documents of each ``cell`` with its first one.
+
+    Returns the exact links ``a, b`` found and the documents ``cell, id,
+    similar`` whose other links are still open: those not similar to the first,
+    and similar ones that could reach them, Jaccard distance being a metric.
+    """
+    total = groups.count()
+    firsts = groups.groupBy("cell").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    led = settled(join_each(groups, firsts, "cell", total).where("id != first"))
+    named = texts.select(F.col("id").alias("first"), F.col("text").alias("first_text"))
+    pairs = led.select("id", "first").distinct().join(texts, "id").join(named, "first")
+    far = settled(pairs.mapInArrow(_compare, "first bigint, id bigint, far double"))
+    similar = F.col("far") <= REACH + 1e-12
+    led = led.join(far, ["first", "id"]).select("cell", "id", "far", similar.alias("similar"))
+    nearest = led.groupBy("cell").agg(F.min(F.when(~F.col("similar"), F.col("far"))).alias("nearest"), F.count("*").alias("n"))
+    rest = join_each(led, nearest.where(F.col("nearest").isNotNull()), "cell", total)
+    rest = rest.where(~F.col("similar") | (F.col("far") >= F.col("nearest") - REACH - 1e-9))
+    return far.where(similar).select(F.col("id").alias("a"), F.col("first").alias("b")), settled(rest.select("cell", "id", "similar"))
+
+
+def _blocks(rest: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cut what is open in each cell into parts of bounded size, ``part, id``.
+
+    Every document not similar to the first meets all others in some part.
+    Similar ones are linked already, so two of them need not meet.
+    """
+    rest = rest.join(sizes.select("id", "n"), "id").withColumnRenamed("n", "weight")
+    blocks = [
+        F.greatest(F.lit(1), F.ceil(F.sum(F.when(F.col("similar") == kind, F.col("weight"))) / BLOCK_SHINGLES)).cast("int").alias(name)
+        for kind, name in ((False, "others"), (True, "linked"))
+    ]
+    whole = (F.sum("weight") <= BLOCK_SHINGLES).alias("whole")
+    cut = join_each(rest, rest.groupBy("cell").agg(*blocks, whole, F.count("*").alias("n")), "cell", rest.count())
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("similar"), F.col("linked")).otherwise(F.col("others"))).cast("int")
+    others, linked = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("others", "linked"))
+    among = F.transform(others, lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
+    across = F.transform(linked, lambda k: F.struct(own.alias("i"), (-1 - k).alias("j")))
+    joined = F.transform(others, lambda i: F.struct(i.alias("i"), (-1 - own).alias("j")))
+    one = F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))
+    places = F.when(F.col("whole"), one).when(F.col("similar"), joined).otherwise(F.concat(among, across))
+    return cut.select("cell", "id", F.explode(places).alias("p")).select(F.xxhash64("cell", "p.i", "p.j").alias("part"), "id")
+
+
 def near_duplicates(df: DataFrame, text: str, key: str) -> DataFrame:
     """Group documents by links of Jaccard similarity 0.8 or more between their 5-word shingles.
 
@@ -270,9 +335,11 @@ def near_duplicates(df: DataFrame, text: str, key: str) -> DataFrame:
     2. representatives that share a rare shingle meet in a cell, where a tree
        over their group counts rules out what can't be similar;
     3. each remaining component is compared with its first document, and only
-       where some are not similar to it are the others compared exactly. Those
-       so near to the first that they can't reach the dissimilar ones (Jaccard
-       distance is a metric) take no part.
+       where some are not similar to it are the others compared exactly.
+
+    Cells too large for one task are compared with their first document before
+    the tree, and whatever is left of a cell or component is cut into blocks
+    that meet pair by pair, so no task grows with a group of near copies.
 
     Returns ``key, n_shingles, component_id``, the smallest key reachable by links.
     """
@@ -280,32 +347,29 @@ def near_duplicates(df: DataFrame, text: str, key: str) -> DataFrame:
     keyed = source.where(F.col("id").isNotNull())
     rows = max(1, keyed.count())
     often = keyed.select("text").mapInArrow(_frequent(COMMON), "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = often.where(F.col("n") >= COMMON * rows).orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT)
-    common = np.sort(often.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+    often = often.where(F.col("n") >= COMMON * rows).orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT).toArrow()
+    shingles = often["shingle"].to_numpy().view(np.uint64)
+    common, hot = np.sort(shingles), np.sort(shingles[often["n"].to_numpy() > CELL_DOCS])
 
     profiles = keyed.mapInArrow(_profile(common, True), "id bigint, n bigint, digest binary, counts binary, rarest binary")
     classes = profiles.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "counts", "rarest")).alias("r"))
     classes = settled(classes.select("digest", "r.*"))
-    dealt = classes.select("id", "rarest").mapInArrow(
-        _deal(groups_for(keyed, "text", BUCKET_BYTES)), "bucket int, shingles binary, docs binary, sizes binary"
-    )
-    cells = dealt.groupBy("bucket").applyInArrow(_cells, "cell bigint, id bigint").distinct()
-    points = cells.join(classes.select("id", "n", "counts"), "id")
-    tasks = max(16, groups_for(keyed, "text", BUCKET_BYTES))
-    candidates = points.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(
-        lambda table: _candidates(table), "a bigint, b bigint"
-    )
-    coarse = connected_components(candidates, "a", "b")
-
-    texts = settled(keyed.join(coarse, F.col("id") == F.col("node")).select("component", "id", "text").dropDuplicates(["id"]))
-    firsts = texts.where(F.col("id") == F.col("component")).select("component", F.col("text").alias("first"))
-    far = settled(texts.join(firsts, "component").mapInArrow(_compare, "component bigint, id bigint, far double"))
-    reach = 1 - PERCENT / 100
-    similar = F.col("far") <= reach + 1e-12
-    unsure = far.where(~similar).groupBy("component").agg(F.min("far").alias("nearest"))
-    rest = far.join(unsure, "component").where(~similar | (F.col("far") >= F.col("nearest") - reach - 1e-9)).select("id")
-    exact = texts.join(rest, "id").groupBy("component").applyInArrow(_verify, "a bigint, b bigint")
-    links = far.where(similar).select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(exact)
+    buckets = groups_for(keyed, "text", BUCKET_BYTES)
+    dealt = classes.select("id", "rarest").mapInArrow(_deal(buckets, hot), "bucket int, shingles binary, docs binary, sizes binary")
+    cells = settled(dealt.groupBy("bucket").applyInArrow(_cells(hot), "cell bigint, id bigint, large boolean").distinct())
+    small, known = cells.where("not large").select("cell", "id"), None
+    large = cells.where("large").select("cell", "id")
+    if not large.isEmpty():
+        known, rest = _led(large, settled(keyed.join(large.select("id").distinct(), "id").dropDuplicates(["id"])))
+        small = small.unionByName(_blocks(rest, classes).withColumnRenamed("part", "cell"))
+    points = small.join(classes.select("id", "n", "counts"), "id")
+    candidates = points.groupBy(F.pmod("cell", F.lit(max(16, buckets))).alias("task")).applyInArrow(_candidates, "a bigint, b bigint")
+    coarse = connected_components(candidates.unionByName(known) if known else candidates, "a", "b")
+
+    texts = settled(keyed.join(coarse.select(F.col("node").alias("id")), "id").dropDuplicates(["id"]))
+    links, rest = _led(coarse.select(F.col("component").alias("cell"), F.col("node").alias("id")), texts)
+    exact = _blocks(rest, classes).join(texts, "id").groupBy("part").applyInArrow(_verify, "a bigint, b bigint")
+    links = links.unionByName(exact)
     found = connected_components(links, "a", "b")
 
     members = source.mapInArrow(_profile(common, False), "id bigint, n bigint, digest binary")

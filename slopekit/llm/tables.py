@@ -23,6 +23,21 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Fewer keys than this have more than one in HUBS of all rows; what is known of them goes to every task.
+HUBS = 10_000
+
+
+def join_each(rows: DataFrame, each: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``rows``, at most ``total``, to the one row that ``each`` has for a key.
+
+    ``each.n`` counts the key's rows. The rows of very frequent keys stay where
+    they are, so no task gets all rows of one key.
+    """
+    hub = F.col("n") * HUBS > total
+    near = F.broadcast(each.where(hub).drop("n"))
+    return rows.join(near, key).unionByName(rows.join(near, key, "left_anti").join(each.where(~hub).drop("n"), key))
+
+
 def groups_for(df: DataFrame, text: str, group_bytes: int) -> int:
     """How many groups of about ``group_bytes`` bytes the whole text column makes."""
     total = df.agg(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0

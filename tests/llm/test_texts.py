@@ -14,7 +14,7 @@ from slopekit.llm.components import connected_components
 from slopekit.llm.decontaminate import find_benchmark_items
 from slopekit.llm.fingerprints import THRESHOLD, containment, likeness, merged, with_fingerprint, with_next
 from slopekit.llm.identifiers import find_identifiers, form_spans, mask_identifiers
-from slopekit.llm.jaccard import near_duplicates
+from slopekit.llm.jaccard import _blocks, near_duplicates
 from slopekit.llm.language import fit_languages, identify_languages
 from slopekit.llm.mixing import mix_sources
 from slopekit.llm.quotations import link_quotations
@@ -82,8 +82,8 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(spark, docs):
-    rows = _rows()
+def _linked(rows: list[tuple]) -> list[tuple]:
+    """Each row's key, number of shingles and component, from all pairs."""
     sets = [_shingles(r[1]) for r in rows]
     root = list(range(len(rows)))
 
@@ -97,11 +97,47 @@ def test_near_duplicates(spark, docs):
     least = defaultdict(lambda: 1 << 60)
     for i, row in enumerate(rows):
         least[find(i)] = min(least[find(i)], row[0])
-    want = sorted((row[0], len(sets[i]), least[find(i)]) for i, row in enumerate(rows))
-    assert sorted(map(tuple, near_duplicates(docs, "text", "doc_id").collect())) == want
+    return sorted((row[0], len(sets[i]), least[find(i)]) for i, row in enumerate(rows))
+
+
+def test_near_duplicates(spark, docs):
+    assert sorted(map(tuple, near_duplicates(docs, "text", "doc_id").collect())) == _linked(_rows())
     assert near_duplicates(docs.limit(0), "text", "doc_id").count() == 0
 
 
+def test_near_duplicates_in_large_groups(spark, monkeypatch):
+    """Groups of edited copies far above what a task may take, some linked only through others."""
+    monkeypatch.setattr("slopekit.llm.jaccard.CELL_DOCS", 10)
+    monkeypatch.setattr("slopekit.llm.jaccard.BLOCK_SHINGLES", 1500)
+    rng = random.Random(5)
+    rows = []
+    for base in (_text(rng, 100).split() for _ in range(2)):
+        for _ in range(120):
+            words = list(base)
+            for _ in range(rng.choice((1, 1, 2, 3, 4))):
+                words[rng.randrange(100)] = f"edit{rng.randrange(10**6)}"
+            rows.append((len(rows) * 7 % 1009, " ".join(words)))
+        chain = list(base)
+        for i in range(0, 60, 3):
+            chain[i : i + 3] = ["x", "y", f"z{i}"]
+            rows.append((2000 + len(rows), " ".join(chain)))
+    rows += [(3000 + i, _text(rng, 60)) for i in range(20)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), "text", "doc_id")
+    assert sorted(map(tuple, got.collect())) == _linked(rows)
+
+
+def test_blocks_are_bounded_and_let_others_meet_everyone(spark, monkeypatch):
+    monkeypatch.setattr("slopekit.llm.jaccard.BLOCK_SHINGLES", 1000)
+    rest = spark.createDataFrame([(c, i, i % 5 > 0) for c, size in ((1, 300), (2, 8)) for i in range(size)], "cell bigint, id bigint, similar boolean")
+    sizes = spark.createDataFrame([(i, 50) for i in range(300)], "id bigint, n bigint")
+    parts = defaultdict(set)
+    for part, key in _blocks(rest, sizes).collect():
+        parts[part].add(key)
+    assert max(map(len, parts.values())) <= 3 * 1000 / 50
+    met = {(a, b) for part in parts.values() for a in part for b in part}
+    assert all((a, b) in met for a in range(0, 300, 5) for b in range(300))
+
+
 def test_components_of_a_path(spark):
     order = random.Random(3).sample(range(40), 40)
     links = spark.createDataFrame([*zip(order, order[1:], strict=False), (90, 91), (5, 5), (None, 1)], "a bigint, b bigint")
@@ -109,7 +145,7 @@ def test_components_of_a_path(spark):
     assert found == dict.fromkeys(range(40), 0) | {90: 90, 91: 90}
 
 
-def _shingles(text: str | None) -> set[tuple]:
+def _cased_shingles(text: str | None) -> set[tuple]:
     w = _words(text)
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
@@ -120,7 +156,7 @@ def test_fingerprints_estimate_similarity(spark, docs):
         marked.select(F.col("text").alias("b"), F.col("sketch").alias("t")))
     errors = []
     for a, b, near in pairs.select("a", "b", likeness(F.col("s"), F.col("t"))).collect():
-        one, two = _shingles(a), _shingles(b)
+        one, two = _cased_shingles(a), _cased_shingles(b)
         exact = len(one & two) / len(one | two) if one | two else 1.0
         assert exact < 1 or near == 1
         if len(one | two) >= 60:
