@@ -45,7 +45,6 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     df = df.withColumn(words, split).withColumn(hashes, every).drop(words)
     df = df.withColumn(kept, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < THRESHOLD))))
     sketch = F.when(F.size(kept) > 0, F.col(kept)).otherwise(F.array_compact(F.array(F.array_min(hashes))))
-
     return df.withColumn(name, sketch).drop(hashes, kept)
 
 
