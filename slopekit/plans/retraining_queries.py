@@ -15,7 +15,7 @@ from slopekit.functions.validity import point_usable
 from slopekit.operators.catalog import latest_linear_models, score_isotonic_catalog, validate_models
 from slopekit.operators.curve import score_on_segments
 from slopekit.operators.factors import error_factors, factor_errors, factor_moments
-from slopekit.operators.isotonic import monotone_fit, segments_from_fit
+from slopekit.operators.isotonic import monotone_fit, pav_blocks, segments_from_fit
 from slopekit.operators.linear import descend, dot, fit_by_group, fit_weights, mse, score_by_group
 from slopekit.operators.running import running_sum
 from slopekit.plans.catalog_queries import utc_month
@@ -28,6 +28,8 @@ from slopekit.sources.tables import read_table
 # Errors closer than this share of their size are ties.
 TIED = 1e-9
 MODELS_AT_ONCE = 4096
+# Points of a scheme up to which one task fits a curve to them.
+CURVE_POINTS = 4_000_000
 
 
 def _backtest(months: pa.Table) -> pa.Table:
@@ -78,25 +80,62 @@ def feature_drift_since_model(spark: SparkSession, folder: str) -> DataFrame:
     return compared.groupBy("scheme_id", "model_id", "feature_index", "n_old", "n_new").agg(F.max(gap).alias("drift"))
 
 
-def monotone_driver_selection_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out error of a monotone curve on each feature, in both directions; the scheme's best are ``selected``."""
-    points = split_points(usable_current_points(spark, folder))
-    points = settled(points.select("scheme_id", "is_test", "label", "features"))
-    sizes = points.groupBy("scheme_id").agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
-    rows = points.select("scheme_id", "is_test", "label", F.posexplode("features").alias("feature_index", "feature"))
-    rows = rows.withColumn("feature", F.col("feature") + 0.0)  # makes -0.0 the same as 0.0
-    curve = ["scheme_id", "feature_index"]
-    errors = None
+def _curve_errors(rows: pa.Table) -> pa.Table:
+    """Held-out errors of the non-decreasing and the non-increasing curve of one scheme on one feature."""
+    test = rows["is_test"].to_numpy()
+    x, y = rows["feature"].to_numpy(), rows["label"].to_numpy()
+    known, at = np.unique(x[~test], return_inverse=True)
+    weight, total = np.bincount(at).astype(np.float64), np.bincount(at, y[~test])
+    errors = []
+    for sign in (1.0, -1.0):
+        block, w, wy = pav_blocks(weight, sign * total)
+        errors.append(np.square(np.interp(x[test], known, sign * (wy / w)[block]) - y[test]).mean())
+    keys = rows.select(["scheme_id", "feature_index"]).take([0, 0])
+    return keys.append_column("isotonic", pa.array([True, False])).append_column("mse", pa.array(errors, pa.float64()))
+
+
+def _spread_curve_errors(rows: DataFrame, curve: list[str]) -> DataFrame:
+    """The same errors for curves of any size: each one's fit and scoring span many tasks."""
+    errors = []
     for increasing in (True, False):
         fit = monotone_fit(rows.where("NOT is_test"), weight=None, groups=curve, increasing=increasing)
         segments = settled(segments_from_fit(fit, curve))  # looked up and measured by the scoring
         scored = score_on_segments(rows.where("is_test"), segments, curve, "feature")
-        error = mse(scored, groups=curve).withColumn("isotonic", F.lit(increasing))
-        errors = error if errors is None else errors.unionByName(error)
-    errors = settled(errors.select(*curve, "isotonic", "mse"))
+        errors.append(mse(scored, groups=curve).select(*curve, F.lit(increasing).alias("isotonic"), "mse"))
+    return errors[0].unionByName(errors[1])
+
+
+def driver_errors(points: DataFrame, most: int = CURVE_POINTS) -> DataFrame:
+    """Held-out error of a monotone curve on each feature, in both directions; each scheme's best are ``selected``.
+
+    ``points`` has ``scheme_id, is_test, label, features``. A curve of up to ``most``
+    points is fitted and measured by one task, which reads them once for both
+    directions; those of larger schemes span many tasks.
+    """
+    points = settled(points.select("scheme_id", "is_test", "label", "features"))
+    sizes = points.groupBy("scheme_id").agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
+    sizes = settled(sizes.where("n_train > 0 AND n_test > 0"))
+    large = F.col("n_train") + F.col("n_test") > most
+    curve = ["scheme_id", "feature_index"]
+
+    def rows(schemes: DataFrame) -> DataFrame:
+        held = points.join(small_side(schemes.select("scheme_id")), "scheme_id")
+        values = held.select("scheme_id", "is_test", "label", F.posexplode("features").alias("feature_index", "feature"))
+        return values.withColumn("feature", F.col("feature") + 0.0)  # makes -0.0 the same as 0.0
+
+    errors = rows(sizes.where(~large)).groupBy(*curve).applyInArrow(
+        _curve_errors, "scheme_id bigint, feature_index int, isotonic boolean, mse double")
+    if not sizes.where(large).isEmpty():
+        errors = errors.unionByName(_spread_curve_errors(rows(sizes.where(large)), curve))
+    errors = settled(errors)
     best = errors.groupBy("scheme_id").agg(F.min("mse").alias("least"))
     return errors.join(small_side(sizes.join(best, "scheme_id")), "scheme_id").select(
-        *curve, "isotonic", "n_train", "n_test", "mse", (F.col("mse") <= (1 + 1e-9) * F.col("least")).alias("selected"))
+        *curve, "isotonic", "n_train", "n_test", "mse", (F.col("mse") <= (1 + TIED) * F.col("least")).alias("selected"))
+
+
+def monotone_driver_selection_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
+    """For each scheme, which feature and direction of a monotone curve predict held-out points best."""
+    return driver_errors(split_points(usable_current_points(spark, folder)))
 
 
 def scheme_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:

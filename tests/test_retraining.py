@@ -12,7 +12,7 @@ import pytest
 from slopekit.plans.catalog_queries import model_catalog_validation
 from slopekit.plans.inputs import split_points, usable_current_points
 from slopekit.plans.retraining_queries import (
-    monotone_driver_selection_by_scheme, prediction_intervals_by_scheme, saved_model_reproduction_audit, score_new_landings_with_saved_model, walk_forward_backtest_by_scheme,
+    driver_errors, monotone_driver_selection_by_scheme, prediction_intervals_by_scheme, saved_model_reproduction_audit, score_new_landings_with_saved_model, walk_forward_backtest_by_scheme,
 )
 from slopekit.plans.text_jobs import dedupe_relanded_lines, parse_labeled_points
 
@@ -94,6 +94,19 @@ def test_best_driver_and_direction(spark, sf0001, points):
             assert (row["n_train"], row["n_test"]) == ((~test).sum(), test.sum())
 
 
+def test_curves_are_fitted_in_one_task_where_they_fit(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(int(s), bool(t), float(y), np.round(x, 2).tolist()) for s, t, y, x in zip(
+        rng.integers(0, 4, 900) ** 2, rng.random(900) < 0.2, rng.normal(size=900), rng.normal(size=(900, 3)), strict=True)]
+    rows += [(50, True, 1.0, [0.0] * 3), (51, False, 1.0, [0.0] * 3), (None, False, 1.0, [0.0] * 3), (None, True, 1.0, [0.0] * 3)]
+    points = spark.createDataFrame(rows, "scheme_id bigint, is_test boolean, label double, features array<double>")
+    spread = {tuple(r)[:5]: tuple(r)[5:] for r in driver_errors(points, most=0).collect()}
+    monkeypatch.setattr("slopekit.plans.retraining_queries.monotone_fit", None)  # spreads one curve over many tasks
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in driver_errors(points).collect()}
+    assert len(got) == 4 * 3 * 2 and got.keys() == spread.keys()
+    assert all(got[k] == (pytest.approx(spread[k][0], rel=1e-9), spread[k][1]) for k in got)
+
+
 def test_audit_rebuilds_what_was_known(spark, sf0001):
     deliveries = spark.read.parquet(os.path.join(sf0001, "risk_points.parquet")).collect()
     valid = {r["model_id"] for r in model_catalog_validation(spark, sf0001).where("valid AND kind = 'linear'").collect()}
