@@ -3,8 +3,8 @@
 Each source gets a target number of words and a schedule that says how its
 share changes over the training run. The integral of the schedule tells how
 many of the source's words are due by each moment; its inverse gives each
-document, by the words of its source that come before it, a position between 0
-and 1, and sorting by position makes the training order.
+document, by the words of its source that come before it, its moment in the run.
+What is due by the end is taken, and sorting by moment makes the training order.
 """
 
 from __future__ import annotations
@@ -53,12 +53,12 @@ def source_targets(
 
 
 def moment(done: Column, schedule: Schedule) -> Column:
-    """The time between 0 and 1 by which the share ``done`` of a source's words is due.
+    """The time between 0 and 1 by which the share ``done`` of a source's words is due; null if it never is.
 
     The schedule's rates are joined by straight lines; the words due by a
     moment are their integral, and this is its inverse.
     """
-    areas = [(t1 - t0) * (r0 + r1) / 2 for (t0, r0), (t1, r1) in zip(schedule, schedule[1:], strict=False)]
+    areas = _areas(schedule)
     whole, before, found = sum(areas), 0.0, None
     for (t0, r0), (t1, r1), area in zip(schedule, schedule[1:], areas, strict=False):
         due = F.greatest(done * whole - before, F.lit(0.0))
@@ -68,11 +68,27 @@ def moment(done: Column, schedule: Schedule) -> Column:
         at = F.least(t0 + step, F.lit(t1))
         before += area
         found = F.when(done * whole <= before, at) if found is None else found.when(done * whole <= before, at)
-    return found.otherwise(schedule[-1][0])
+    return F.when(done < 1, found.otherwise(schedule[-1][0]))
 
 
-def _due(schedule: Schedule) -> Callable[[Column], Column]:
-    return lambda at: moment(at / F.col("target"), schedule)
+def due_share(time: Column, schedule: Schedule) -> Column:
+    """The share of a source's words that its schedule makes due by ``time``."""
+    areas = _areas(schedule)
+    parts = []
+    for (t0, r0), (t1, r1) in zip(schedule, schedule[1:], strict=False):
+        into = F.least(F.greatest(time - t0, F.lit(0.0)), F.lit(t1 - t0))
+        parts.append(into * (r0 + into * ((r1 - r0) / (t1 - t0) / 2)))
+    return sum(parts[1:], parts[0]) / sum(areas)
+
+
+def _areas(schedule: Schedule) -> list[float]:
+    return [(t1 - t0) * (r0 + r1) / 2 for (t0, r0), (t1, r1) in zip(schedule, schedule[1:], strict=False)]
+
+
+def _middle_due(schedule: Schedule) -> Callable[[Column], Column]:
+    """When the middle of a document is due that ``at`` words of its source come before."""
+
+    return lambda at: moment(F.try_divide(at + F.col("size") / 2, F.col("target")), schedule)
 
 
 def mix_sources(
@@ -87,15 +103,17 @@ def mix_sources(
 ) -> DataFrame:
     """Plan how often and when each document is trained on.
 
-    A source's documents are passed over in the order of a hash of ``key``
-    until its target is reached, so each is taken whole, at most
-    ``ceil(limit)`` times, and reruns agree. Only one row per source reaches
+    A source's documents are passed over in the order of a hash of ``key``, up to
+    ``ceil(limit)`` times, and reruns agree. The source's schedule gives each pass
+    over a document the moment when its middle word is due; the document is taken,
+    whole, for each such moment within the run. Only one row per source reaches
     the driver; running sums are taken over cells of the shuffled order, so a
     source may hold any share of the rows. Null sizes count as 0, a null
     source is a source of its own, and documents without words are taken never.
 
-    Returns ``key, size, source_size, target, taken, positions``; ``positions``
-    has one moment between 0 and 1 for each time the document is taken.
+    Returns ``key, size, source_size, target, taken, positions``. ``positions`` has
+    one number between 0 and 1 for each time the document is taken: the share of
+    the whole run's words that the schedules of all sources make due before it.
     """
     rows = df.select(
         F.col(key).alias("key"), F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size")
@@ -127,12 +145,18 @@ def mix_sources(
         .join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
     )
     passes = F.transform(F.sequence(F.lit(0), F.lit(int(-(-limit // 1)) - 1)), lambda p: F.col("start") + p * F.col("source_size"))
-    taken = F.filter(passes, lambda at: (at + F.col("size") / 2 < F.col("target")) & (F.col("size") > 0))
-    placed = placed.withColumn("at", taken)
-    when = None
+    times = None
     for kind in range(len(weights)):
-        times = F.transform("at", _due(schedules[kind % len(schedules)]))
-        when = F.when(F.col("kind") == kind, times) if when is None else when.when(F.col("kind") == kind, times)
+        due = F.transform(passes, _middle_due(schedules[kind % len(schedules)]))
+        times = F.when(F.col("kind") == kind, due) if times is None else times.when(F.col("kind") == kind, due)
+    placed = placed.withColumn("times", F.when(F.col("size") > 0, F.filter(times, lambda t: t.isNotNull())).otherwise(F.array().cast("array<double>")))
+    shares = [sum(targets[s] for s in names[i :: len(weights)]) / (sum(targets.values()) or 1) for i in range(len(weights))]
+
+    def progress(time: Column) -> Column:
+        parts = [share * due_share(time, schedules[i % len(schedules)]) for i, share in enumerate(shares)]
+        return F.least(sum(parts[1:], parts[0]), F.lit(1.0))
+
     return placed.select(
-        F.col("key").alias(key), "size", "source_size", "target", (F.size("at") * F.col("size")).alias("taken"), when.alias("positions")
+        F.col("key").alias(key), "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"),
+        F.transform("times", progress).alias("positions"),
     )

@@ -46,9 +46,12 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix all documents to one and a half times their words, sources weighed 5, 2, 1 in turn."""
+    """Mix all documents to one and a half times their words, sources weighed 5, 2, 1 in turn.
+
+    They come in the order in which they are first trained on, those never taken last.
+    """
     docs = read_table(spark, folder, "documents").withColumn("size", word_count("text"))
-    return mix_sources(docs, "doc_id", "source", "size")
+    return mix_sources(docs, "doc_id", "source", "size").orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

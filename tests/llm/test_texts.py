@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from slopekit.llm.fingerprints import THRESHOLD, containment, likeness, merged,
 from slopekit.llm.identifiers import find_identifiers, form_spans, mask_identifiers
 from slopekit.llm.jaccard import _blocks, near_duplicates
 from slopekit.llm.language import fit_languages, identify_languages
-from slopekit.llm.mixing import mix_sources
+from slopekit.llm.mixing import SCHEDULES, mix_sources
 from slopekit.llm.quotations import link_quotations
 from slopekit.llm.substring import level_lengths, remove_repeated_passages
 from slopekit.llm.tokens import TokenCounter, count_tokens
@@ -226,6 +227,30 @@ def test_mix_meets_its_targets(spark):
     assert times.between(0, 1).all()
 
 
+def test_schedules_decide_what_the_run_holds_at_each_moment(spark):
+    rng = random.Random(9)
+    rows = [(i, "abcd"[i % 4], rng.randrange(1, 40)) for i in range(8000)]
+    rows += [(9000, "none", 0), (9001, None, None)]
+    plan = mix_sources(spark.createDataFrame(rows, "id bigint, source string, size int"), "id", "source", "size").toPandas()
+    assert (plan.taken == plan["size"] * plan.positions.map(len)).all()
+    source = {i: s for i, s, _ in rows}
+    run = plan.explode("positions").dropna(subset=["positions"]).sort_values("positions")
+    done = run["size"].cumsum() / run["size"].sum()
+    assert abs(done - run.positions.astype(float)).max() < 0.01  # a position is the share of the run that lies before it
+
+    time = np.linspace(0, 1, 10_001)
+    targets = plan.assign(source=plan.id.map(source)).groupby("source")["target"].first()
+    due = {}
+    for name, schedule in zip("abcd", [*SCHEDULES, SCHEDULES[0]], strict=True):
+        rate = np.interp(time, *zip(*schedule, strict=True))
+        due[name] = np.cumsum(rate) / rate.sum() * targets[name]
+    whole = sum(due.values())
+    for half in (0.25, 0.5, 0.75):
+        at = np.searchsorted(whole, half * whole[-1])
+        held = run[run.positions < half].assign(source=lambda r: r.id.map(source)).groupby("source")["size"].sum()
+        assert all(abs(held[s] - due[s][at]) < 0.01 * whole[-1] for s in due)
+
+
 _FORMS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
 
