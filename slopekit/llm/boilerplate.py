@@ -1,11 +1,11 @@
 """Main text of web pages, without what a host repeats on its pages.
 
-What pages say outside their articles is laid out as one stream of words for each
-shard of pages, and a suffix array of it is built by doubling: sorted by its first
+All that pages say, their articles included, is laid out as one stream of words for
+each shard of pages, and a suffix array of it is built by doubling: sorted by its first
 word, then two, then four, until the order covers the length from which a repeat
-counts. Neighbours in that order that agree on the whole length are repeats. The
-first suffix of each such class is compared across shards by its hash, so a host
-with very many pages is spread over many tasks. Blocks covered by repeats are
+counts. Neighbours in that order that agree on the whole length are repeats. A shard
+holds whole hosts; one with too many pages is spread over shards of its own, which
+compare the first suffix of each such class by its hash. Blocks covered by repeats are
 boilerplate; runs that only one page has are kept if the markup allows it.
 """
 
@@ -17,18 +17,18 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from slopekit.llm.markup import ARTICLE, PLAIN, page_blocks
 from slopekit.llm.words import Alphabet, Words, mix, text_words
-from slopekit.session import small_side
+from slopekit.session import settled, small_side
 
 SHARD_BYTES = 32 << 20
 BUCKET_BYTES = 256 << 20
 _GAP = np.uint64(0x9E3779B97F4A7C15)
 
-_STREAM = "host bigint, page bigint, whole bigint, outside string"
+_STREAM = "shard int, host bigint, page bigint, whole bigint, said string"
 _SENT = "bucket int, shard int, windows binary, pages binary, again binary"
 _ANSWER = "shard int, bucket int, bits binary"
 _REPEATS = "host bigint, page bigint, repeated binary"
@@ -53,7 +53,7 @@ class Shard:
     def __init__(self, streams: pa.Table, length: int, buckets: int) -> None:
         self.length, self.buckets = length, buckets
         self.streams, self.hosts = streams, streams["host"].to_numpy()
-        words = text_words(streams["outside"], Alphabet.of())
+        words = text_words(streams["said"], Alphabet.of())
         salted = mix(words.hashes ^ (self.hosts.astype(np.uint64) * _GAP)[words.owner])  # hosts share no words
         self.words = Words(salted, words.bounds)
         starts, hashes = self.words.windows(length)
@@ -68,16 +68,17 @@ class Shard:
         self.hashes = at[order[self.first]]
         self.bucket = ((self.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
-    def sent(self) -> list[tuple[int, bytes, bytes, bytes]]:
-        """For each bucket the passages here: hash, a page that has it, and whether another page does too."""
+    def again(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each class a page that has it, and whether another page here does too."""
         if not len(self.order):
-            return []
+            return np.empty(0, np.int64), np.empty(0, bool)
         pages = self.streams["whole"].to_numpy()[self.words.owner[self.order]]
-        again = np.minimum.reduceat(pages, self.first) != np.maximum.reduceat(pages, self.first)
-        return [
-            (b, self.hashes[m].tobytes(), pages[self.first[m]].tobytes(), np.packbits(again[m]).tobytes())
-            for b, m in self._members().items()
-        ]
+        return pages[self.first], np.minimum.reduceat(pages, self.first) != np.maximum.reduceat(pages, self.first)
+
+    def sent(self) -> list[tuple[int, bytes, bytes, bytes]]:
+        """For each bucket the passages here: hash, a page that has it, and whether another page does too."""
+        pages, again = self.again()
+        return [(b, self.hashes[m].tobytes(), pages[m].tobytes(), np.packbits(again[m]).tobytes()) for b, m in self._members().items()]
 
     def _members(self) -> dict[int, np.ndarray]:
         """The classes of each bucket."""
@@ -85,11 +86,15 @@ class Shard:
         dealt, cuts = np.unique(self.bucket[order], return_index=True)
         return dict(zip(dealt.tolist(), np.split(order, cuts[1:]), strict=True)) if len(order) else {}
 
-    def covered(self, bits: dict[int, bytes]) -> np.ndarray:
-        """Marks every word that lies in a passage which several pages of its host have."""
+    def answered(self, bits: dict[int, bytes]) -> np.ndarray:
+        """Whether several pages have each class, from what the buckets answered."""
         repeated = np.zeros(len(self.first), bool)
         for b, members in self._members().items():
             repeated[members] = np.unpackbits(np.frombuffer(bits[b], np.uint8), count=len(members)).astype(bool)
+        return repeated
+
+    def covered(self, repeated: np.ndarray) -> np.ndarray:
+        """Marks every word that lies in a passage of the ``repeated`` classes."""
         starts = self.order[np.repeat(repeated, np.diff(np.r_[self.first, len(self.order)]))]
         depth = np.zeros(len(self.words.hashes) + 1, np.int32)
         depth[starts] += 1
@@ -98,14 +103,13 @@ class Shard:
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page says outside its article, and a hash of all it says."""
+    """All that each page says, block after block, and a hash of it."""
     for batch in batches:
-        blocks = [page_blocks(html or "") for html in batch["html"].to_pylist()]
-        whole = [blake2b("\n".join(said for _, said in page).encode(), digest_size=8).digest() for page in blocks]
-        outside = ["\n".join(said for place, said in page if place != ARTICLE) for page in blocks]
+        said = ["\n".join(text for _, text in page_blocks(html or "")) for html in batch["html"].to_pylist()]
+        whole = b"".join(blake2b(text.encode(), digest_size=8).digest() for text in said)
         yield pa.RecordBatch.from_arrays(
-            [batch["host"], batch["page"], pa.array(np.frombuffer(b"".join(whole), np.int64)), pa.array(outside, pa.string())],
-            names=["host", "page", "whole", "outside"],
+            [batch["shard"], batch["host"], batch["page"], pa.array(np.frombuffer(whole, np.int64)), pa.array(said, pa.string())],
+            names=["shard", "host", "page", "whole", "said"],
         )
 
 
@@ -141,13 +145,18 @@ def _reply(sent: pa.Table) -> pa.Table:
     return pa.table([sent["shard"], sent["bucket"], pa.array(bits, pa.binary())], names=["shard", "bucket", "bits"])
 
 
-def _mark(length: int, buckets: int) -> Callable:
+def _mark(length: int, buckets: int, whole_hosts: int) -> Callable:
+    """Mark the repeated words of a shard; those numbered from ``whole_hosts`` on need the buckets' answers."""
+
     def mark(streams: pa.Table, answers: pa.Table) -> pa.Table:
         streams = _in_order(streams)
         if not len(streams):
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.binary())], names=["host", "page", "repeated"])
         shard = Shard(streams, length, buckets)
-        covered = shard.covered(dict(zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist(), strict=True)))
+        if streams["shard"][0].as_py() < whole_hosts:
+            covered = shard.covered(shard.again()[1])
+        else:
+            covered = shard.covered(shard.answered(dict(zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist(), strict=True))))
         bounds = shard.words.bounds
         bits = [np.packbits(covered[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
         return pa.table([streams["host"], streams["page"], pa.array(bits, pa.binary())], names=["host", "page", "repeated"])
@@ -158,19 +167,23 @@ def _mark(length: int, buckets: int) -> Callable:
 def main_text(html: str, repeated: bytes | None) -> tuple[str, int, int]:
     """A page's main text, the number of words outside its article, and how many of those its host repeats."""
     blocks = page_blocks(html)
-    has_article = any(place == ARTICLE for place, _ in blocks)
     covered = np.unpackbits(np.frombuffer(repeated or b"", np.uint8))
-    kept, at, again = [], 0, 0
+    at, outside, again = 0, 0, 0
+    article, own, copied = [], [], []
     for place, said in blocks:
-        if place == ARTICLE:
-            kept.append(said)
-            continue
         words = len(said.encode().split())
         known = int(covered[at : at + words].sum())
-        at, again = at + words, again + known
-        if 2 * known < words and place == PLAIN and not has_article:
-            kept.append(said)
-    return "\n".join(kept), at, again
+        at += words
+        if place == ARTICLE:
+            article.append(said)
+            continue
+        outside, again = outside + words, again + known
+        if place == PLAIN:
+            copied.append(said)
+            if 2 * known < words:
+                own.append(said)
+    # A page whose every block is said elsewhere is a copy; its text is no boilerplate.
+    return "\n".join(article or own or copied), outside, again
 
 
 def extract_main_text(df: DataFrame, html: str, url: str, keep: list[str], length: int = 8) -> DataFrame:
@@ -180,9 +193,9 @@ def extract_main_text(df: DataFrame, html: str, url: str, keep: list[str], lengt
     more that other pages of the host have cover at least half of it, or when the
     markup sets it apart (navigation, footers, forms, adverts, comments). What is
     left outside the article counts as main text only on pages whose markup names
-    no article. Text inside an article element stays, also where copies of the
-    article repeat it. Pages that say the same count as one page. A null page is
-    empty; pages with a null or unreadable address share one host.
+    no article; where other pages have all of it, the page is a copy and keeps it.
+    Text inside an article element stays, also where copies of the article repeat
+    it. Pages that say the same count as one page. A null page is empty; pages with a null or unreadable address share one host.
 
     Returns the columns ``keep`` (others don't come through), and ``main_text``
     (blocks joined by line feeds), ``n_outside`` and ``n_repeated`` (words outside
@@ -191,13 +204,24 @@ def extract_main_text(df: DataFrame, html: str, url: str, keep: list[str], lengt
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)))
     kept = F.struct(*keep, F.lit(None).cast("int").alias("_"))
     pages = df.select(kept.alias("kept"), host.alias("host"), F.xxhash64(html).alias("page"), F.col(html).alias("html"))
-    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    hosts = settled(pages.groupBy("host").agg(F.sum(F.octet_length("html")).alias("size")))
+    size = hosts.agg(F.sum("size")).first()[0] or 0
     shards, buckets = (max(1, math.ceil(size / n)) for n in (SHARD_BYTES, BUCKET_BYTES))
-
-    streams = pages.select("host", "page", "html").mapInArrow(_streams, _STREAM).where("outside != ''")
-    dealt = streams.withColumn("shard", F.pmod("page", F.lit(shards)).cast("int")).groupBy("shard")
-    answers = dealt.applyInArrow(_ask(length, buckets), _SENT).groupBy("bucket").applyInArrow(_reply, _ANSWER)
-    repeats = dealt.cogroup(answers.groupBy("shard")).applyInArrow(_mark(length, buckets), _REPEATS).dropDuplicates(["host", "page"])
+    large = hosts.where(F.col("size") > SHARD_BYTES).select("host", F.ceil(F.col("size") / SHARD_BYTES).alias("parts"))
+    spread = F.xxhash64("host", F.pmod("page", "parts"))
+    shard = F.when(F.col("parts").isNull(), F.pmod("host", F.lit(shards))).otherwise(shards + F.pmod(spread, F.lit(shards)))
+    dealt = pages.join(small_side(large), "host", "left").select(shard.cast("int").alias("shard"), "host", "page", "html", "parts")
+
+    def streams(rows: DataFrame) -> GroupedData:
+        return rows.drop("parts").mapInArrow(_streams, _STREAM).where("said != ''").groupBy("shard")
+
+    if large.isEmpty():
+        answers = df.sparkSession.createDataFrame([], _ANSWER)
+    else:
+        asked = streams(dealt.where("parts IS NOT NULL")).applyInArrow(_ask(length, buckets), _SENT)
+        answers = asked.groupBy("bucket").applyInArrow(_reply, _ANSWER)
+    marked = streams(dealt).cogroup(answers.groupBy("shard")).applyInArrow(_mark(length, buckets, shards), _REPEATS)
+    repeats = marked.dropDuplicates(["host", "page"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +232,7 @@ def extract_main_text(df: DataFrame, html: str, url: str, keep: list[str], lengt
                 names=["kept", "main_text", "n_outside", "n_repeated"],
             )
 
-    marked = pages.join(small_side(repeats), ["host", "page"], "left").select("kept", "html", "repeated")
+    joined = pages.join(small_side(repeats), ["host", "page"], "left").select("kept", "html", "repeated")
     kind = pages.schema["kept"].dataType.simpleString()
-    found = marked.mapInArrow(extract, f"kept {kind}, main_text string, n_outside bigint, n_repeated bigint")
+    found = joined.mapInArrow(extract, f"kept {kind}, main_text string, n_outside bigint, n_repeated bigint")
     return found.select(*[F.col("kept")[k].alias(k) for k in keep], "main_text", "n_outside", "n_repeated")

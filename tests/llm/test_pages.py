@@ -65,6 +65,19 @@ def test_repeated_blocks_go_and_unique_ones_stay(spark, monkeypatch):
     assert {r["n_repeated"] for r in got if r["page_id"] < 12} == {21}
 
 
+def test_passages_of_other_pages_articles_count_as_repeated(spark):
+    article, own = _said("story", 40), _said("index", 30)
+    teaser = " ".join(article.split()[5:25])
+    rows = [
+        (1, f"<article><p>{article}</p></article>", article, 0),
+        (2, f"<div>{teaser}</div><div>{own}</div>", own, 20),
+        (3, f"<nav>print</nav><div>{article}</div>", article, 40),
+    ]
+    pages = spark.createDataFrame([(i, "https://one.example/", html) for i, html, *_ in rows], "page_id int, url string, html string")
+    got = {r["page_id"]: (r["main_text"], r["n_repeated"]) for r in extract_main_text(pages, "html", "url", keep=["page_id"]).collect()}
+    assert got == {i: (text, again) for i, _, text, again in rows}
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id int, url string, html string")
     assert extract_main_text(pages, "html", "url", keep=["page_id"]).collect() == []
