@@ -32,10 +32,12 @@ GROUPS = 128
 #: Shingles in a larger share of the documents are ranked as common.
 COMMON = 0.002
 COMMON_KEPT = 500_000
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 #: Documents with one rare shingle, and shingles of documents compared exactly, that one task takes at once.
 CELL_DOCS = 20_000
 BLOCK_SHINGLES = 4_000_000
+#: Documents whose profiles are held before they are passed on.
+PROFILED = 1000
 REACH = 1 - PERCENT / 100
 LEAF = 32
 
@@ -136,11 +138,13 @@ def _connect(tree: CountTree, *checks: Callable[[int, np.ndarray], np.ndarray])
 def _frequent(least_share: float) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"]))
-            values, times = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            often = times >= max(3, least_share * len(sets) / 2)
+            shingles = np.concatenate([*shingle_sets(batch["text"]), np.empty(0, np.uint64)])
+            shingles.sort()
+            first = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][: len(shingles)])
+            times = np.diff(np.r_[first, len(shingles)])
+            often = times >= max(3, least_share * batch.num_rows / 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values[often].view(np.int64)), pa.array(times[often])], names=["shingle", "n"]
+                [pa.array(shingles[first[often]].view(np.int64)), pa.array(times[often])], names=["shingle", "n"]
             )
 
     return count
@@ -151,7 +155,7 @@ def _profile(common: np.ndarray, rare: bool) -> Callable:
     names = ["id", "n", "digest", "counts", "rarest"] if rare else ["id", "n", "digest"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, PROFILED) for b in batches for at in range(0, b.num_rows, PROFILED)):
             rows: dict[str, list] = {n: [] for n in names[1:]}
             for shingles in shingle_sets(batch["text"]):
                 n = len(shingles)

@@ -21,7 +21,7 @@ UNKNOWN = "und"
 LONGEST_GRAM = 4
 SPACE = 1 << 15
 _ROWS = 128
-_PIECE = 1 << 19
+_PIECE = 1 << 17
 
 
 class GramReader:
@@ -54,10 +54,10 @@ class GramReader:
             self.matrix[row[:m][inside], slot[inside]] = 1
         return np.unique(row[code != 0])
 
-    def blocks(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For blocks of texts in order: their presence rows and which of them hold a letter."""
         for at in range(0, len(texts), _ROWS):
-            block = texts[at : at + _ROWS]
+            block = texts[at : at + _ROWS].to_pylist()  # only a block of texts is copied at once
             self.matrix[: len(block)] = 0
             lettered = np.zeros(len(block), bool)
             pieces: list[str] = []
@@ -91,7 +91,7 @@ def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, _ROWS):
             part = batch.slice(at, _ROWS)
-            for rows, lettered in reader.blocks(part["text"].to_pylist()):
+            for rows, lettered in reader.blocks(part["text"]):
                 packed = [np.packbits(r > 0).tobytes() for r in rows[lettered]]
                 langs = part["lang"].filter(pa.array(lettered))
                 yield pa.RecordBatch.from_arrays([langs, pa.array(packed, pa.binary())], names=["lang", "grams"])
@@ -149,7 +149,7 @@ def language_scorer(model: LanguageModel) -> Callable:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             best, scores = [], []
-            for rows, lettered in reader.blocks(batch[batch.num_columns - 1].to_pylist()):
+            for rows, lettered in reader.blocks(batch[batch.num_columns - 1]):
                 if model.languages:
                     out = rows @ model.weights / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
                     out = np.clip(np.round(out.astype(np.float64), 4), 0, 1)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\v\f\r"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ODD = 0xD6E8FEB86659FD93

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from slopekit.llm.components import connected_components
 from slopekit.llm.decontaminate import find_benchmark_items
 from slopekit.llm.fingerprints import THRESHOLD, containment, likeness, merged, with_fingerprint, with_next
 from slopekit.llm.identifiers import find_identifiers, form_spans, mask_identifiers
-from slopekit.llm.jaccard import _blocks, near_duplicates
+from slopekit.llm.jaccard import _blocks, _profile, near_duplicates
 from slopekit.llm.language import fit_languages, identify_languages
 from slopekit.llm.mixing import SCHEDULES, mix_sources
 from slopekit.llm.quotations import link_quotations
@@ -251,6 +252,14 @@ def test_schedules_decide_what_the_run_holds_at_each_moment(spark):
         assert all(abs(held[s] - due[s][at]) < 0.01 * whole[-1] for s in due)
 
 
+def test_profiles_are_passed_on_in_small_batches():
+    ids = list(range(5000))
+    batch = pa.RecordBatch.from_pydict({"id": ids, "text": [f"a b c d e {i}" for i in ids]})
+    found = list(_profile(np.empty(0, np.uint64), True)(iter([batch])))
+    assert max(b.num_rows for b in found) <= 1000
+    assert [i for b in found for i in b["id"].to_pylist()] == ids
+
+
 _FORMS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
 

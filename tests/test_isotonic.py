@@ -155,3 +155,12 @@ def test_matches_spark_ml_estimator(spark):
     ours = {r["boundary"]: r["prediction"] for r in knots(monotone_fit(df)).collect()}
     assert set(ours) == set(ref)
     assert all(abs(ours[b] - ref[b]) < 1e-9 for b in ref)
+
+
+def test_curves_have_segments_for_runs_and_not_for_features(spark):
+    rows = [(g, float(x), float(x // 100)) for g in ("a", "b") for x in range(1000)] + [("one", 3.0, 5.0)]
+    fit = monotone_fit(spark.createDataFrame(rows, "g string, feature double, label double"), weight=None, groups=["g"])
+    got = sorted(tuple(r) for r in segments_from_fit(fit, ["g"]).collect())
+    level = [(100.0 * i, 100.0 * i + 99, float(i), float(i)) for i in range(10)]
+    slopes = [(100.0 * i + 99, 100.0 * i + 100, float(i), i + 1.0) for i in range(9)]
+    assert got == sorted([(g, *s) for g in ("a", "b") for s in level + slopes] + [("one", 3.0, 3.0, 5.0, 5.0)])
