@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from slopekit.operators.isotonic import pav_blocks
+from slopekit.plans import additive_jobs
 from slopekit.plans.additive_jobs import run_monotone_additive_job
+from slopekit.plans.text_jobs import write_new_table
 from slopekit.sources.models import PathExistsError
 
 
@@ -41,3 +43,31 @@ def test_rounds_match_numpy(spark, scratch_dir):
         assert np.allclose(np.interp(curves[k][0], at, value), curves[k][1])
     with pytest.raises(PathExistsError):
         run_monotone_additive_job(points, path, width=3, rounds=2)
+
+
+def _job(spark, path, x, y, **limits):
+    rows = [(float(a), b.tolist(), i % 5 == 0) for i, (a, b) in enumerate(zip(y, x, strict=True))]
+    points = spark.createDataFrame(rows, "label double, features array<double>, is_test boolean").repartition(4)
+    report = run_monotone_additive_job(points, path, width=x.shape[1], rounds=2, **limits).orderBy("round").collect()
+    return report, spark.read.parquet(path).orderBy("feature_index", "boundary").collect()
+
+
+@pytest.mark.parametrize("limits", [{"rows_per_chunk": 50}, {"rows_per_chunk": 50, "longest": 12}, {"longest": 0}])
+def test_chunks_and_joined_curves_change_nothing(spark, scratch_dir, limits):
+    rng = np.random.default_rng(8)
+    x = np.round(rng.random((300, 2)), 2)
+    y = x @ [1.0, 0.4] + 0.2 * rng.normal(size=300)
+    wanted, curves = _job(spark, os.path.join(scratch_dir, "whole"), x, y)
+    got, parts = _job(spark, os.path.join(scratch_dir, "parts"), x, y, **limits)
+    assert np.allclose(got, wanted, rtol=1e-9)
+    assert [r[:2] for r in parts] == [r[:2] for r in curves]
+    assert np.allclose([r[2] for r in parts], [r[2] for r in curves])
+
+
+def test_points_are_not_copied_for_each_fit(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(additive_jobs, "write_new_table", lambda df, path: written.append(path) or write_new_table(df, path))
+    x = np.random.default_rng(9).random((200, 2))
+    path = os.path.join(scratch_dir, "curves")
+    _job(spark, path, x, x.sum(axis=1) + np.sin(99 * x[:, 0]))
+    assert written == [path]
