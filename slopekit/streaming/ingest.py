@@ -46,6 +46,12 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch int").parquet(table).select(*cols)
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """Deal a batch of few files to all cores, since parsing its lines takes much longer than moving them."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores)
+
+
 POINT_SCHEMA = "file_path string, line_no int, landed_at timestamp, label double, features array<double>"
 POINT_REJECT_SCHEMA = "file_path string, line_no int, landed_at timestamp, value string, reason string"
 OBS_SCHEMA = "file_path string, line_no int, landed_at timestamp, label double, feature double, weight double"
@@ -55,7 +61,7 @@ def point_ingest_batch(typed: str, quarantine: str, width: int = 10) -> Callable
     """foreachBatch function: parse lines, publish valid and invalid rows."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_points(batch, width=width).persist()
+        parsed = with_parsed_points(_spread(batch), width=width).persist()
         publish_batch(valid_rows(parsed).select(*LINE_COLS, "label", "features"), typed, batch_id)
         publish_batch(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
                       quarantine, batch_id)
@@ -66,7 +72,7 @@ def point_ingest_batch(typed: str, quarantine: str, width: int = 10) -> Callable
 
 def observation_ingest_batch(typed: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_observations(batch).persist()
+        parsed = with_parsed_observations(_spread(batch)).persist()
         publish_batch(valid_rows(parsed).select(*LINE_COLS, "label", "feature", "weight"),
                       typed, batch_id)
         publish_batch(rejected_rows(parsed).select(*LINE_COLS, "value", "reason"),
