@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from slopekit.llm.boilerplate import extract_main_text, suffix_order
+from slopekit.llm.boilerplate import extract_main_text, pack_sorted, suffix_order, unpack_sorted
 from slopekit.llm.markup import APART, ARTICLE, PLAIN, page_blocks
 
 
@@ -78,6 +78,33 @@ def test_passages_of_other_pages_articles_count_as_repeated(spark):
     assert got == {i: (text, again) for i, _, text, again in rows}
 
 
+@pytest.mark.parametrize(("n", "width"), [(1, 64), (1, 3), (8, 3), (1000, 12), (5000, 64)])
+def test_packed_numbers_come_back(n, width):
+    rng = random.Random(n)
+    values = np.array(sorted({(1 << width) - 1, *(rng.getrandbits(width) for _ in range(n - 1))}), np.uint64)
+    packed = pack_sorted(values, width)
+    assert unpack_sorted(packed, len(values), width).tolist() == values.tolist()
+    assert 8 * len(packed) <= len(values) * (width - len(values).bit_length() + 5) + 8 * (width + 1)
+
+
+def _shuffle_files(spark) -> dict[str, int]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    found = (files.apply(i) for i in range(files.size()))
+    return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_")}
+
+
+def test_pages_of_a_large_host_take_less_disk_than_their_text(spark, monkeypatch):
+    monkeypatch.setattr("slopekit.llm.boilerplate.SHARD_BYTES", 400_000)
+    notice = _said("notice", 20)
+    rows = [(i, f"https://one.example/{i}", f"<div>{notice}</div><div>{_said(str(i), 500)}</div>") for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    before = _shuffle_files(spark)
+    got = extract_main_text(pages, "html", "url", keep=["page_id"])
+    assert [notice in r["main_text"] for r in got.collect()] == [False] * len(rows)
+    written = sum(size for name, size in _shuffle_files(spark).items() if name not in before)
+    assert 0 < written < sum(len(html) for *_, html in rows)
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id int, url string, html string")
     assert extract_main_text(pages, "html", "url", keep=["page_id"]).collect() == []
