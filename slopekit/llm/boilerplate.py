@@ -43,16 +43,24 @@ _ANSWER_ROW = "shard int, step int, bucket int, n int, bits binary"
 
 
 def suffix_order(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array by the first ``length`` tokens or more, and each suffix's rank; equal beginnings share a rank."""
-    _, rank = np.unique(tokens, return_inverse=True)
-    known = 1
-    while known < length:
+    """Suffix array by the first ``length`` tokens, and each suffix's rank; equal beginnings share a rank."""
+    n = len(tokens)
+    order, rank = np.arange(n), np.zeros(n, np.int64)
+    tied, keys, known = np.arange(n), tokens, 0  # places in the order whose suffixes are not told apart yet
+    while len(tied):
+        sorting = np.argsort(keys)
+        order[tied] = order[tied][sorting]
+        keys = keys[sorting]
+        first = np.r_[True, keys[1:] != keys[:-1]]
+        rank[order[tied]] = np.maximum.accumulate(np.where(first, tied, 0))
+        tied = tied[~(first & np.r_[first[1:], True])]
+        known = 2 * known or 1
+        if known >= length:
+            break
         step = min(known, length - known)
-        later = np.zeros(len(rank), np.int64)
-        later[: len(rank) - step] = rank[step:] + 1
-        _, rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)
-        known += step
-    return np.argsort(rank, kind="stable"), rank
+        later = order[tied] + step
+        keys = rank[order[tied]] * (n + 1) + np.where(later < n, rank[np.minimum(later, n - 1)] + 1, 0)
+    return order, rank
 
 
 def pack_sorted(values: np.ndarray, width: int) -> bytes:
